@@ -26,7 +26,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Message columns plus the decoded fields and ``reason`` (null = accepted)."""
     parsed = messages.select(*MESSAGE_COLUMNS, parse_payload(F.col("payload")).alias("_parsed"))
     decoded = parsed.select(*MESSAGE_COLUMNS, decode_parsed(F.col("_parsed")).alias("_decoded"))
-    return decoded.select(*MESSAGE_COLUMNS, "_decoded.*")
+    # Emitting the decoded fields through a generator keeps later filters on
+    # them above this point, so each payload is parsed once, not once per
+    # field the filter reads.
+    return decoded.select(*MESSAGE_COLUMNS, F.inline(F.array(F.col("_decoded"))))
 
 
 def as_readings(decoded: DataFrame) -> DataFrame:

@@ -81,3 +81,9 @@ def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted readings that disagree with their sensor's registry type."""
     tables = Tables(spark, tables_dir)
     return ops.type_conflicts(tables.sensors(), ops.decode_readings(tables.messages()))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+FILTER_TOPIC_SQL = """
+SELECT seq, received_at, topic, payload FROM messages
+WHERE topic = 'wokwi/sensor' OR starts_with(topic, 'wokwi/sensor/')"""

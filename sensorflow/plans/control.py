@@ -56,3 +56,56 @@ def irrigation_cycle(spark: SparkSession, tables_dir: str,
     store = Store(spark, new_store_root(spark, "control"))
     store.write_registry(t.sensors(), "import")
     return control_cycle(store, t.measurements(), t.requests(), "cycle-0", threshold)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# controller returns; the tests compare the jobs with it.
+_LATEST_CTE = """typed AS (
+    SELECT id, sensor_id,
+           timezone('UTC', coalesce(try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S.%f'),
+                                    try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S'))) AS ts,
+           value
+    FROM measurements),
+latest AS (
+    SELECT sensor_id, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC NULLS LAST, id DESC) AS rn
+        FROM typed WHERE sensor_id IS NOT NULL) WHERE rn = 1),
+auto AS (
+    SELECT s.sensor_id, 'arrosage/commande/' || s.sensor_id AS topic,
+           CASE WHEN l.value < 30 THEN 'ON' ELSE 'OFF' END AS command, 'auto' AS origin, l.value
+    FROM sensors s JOIN latest l ON l.sensor_id = s.sensor_id
+    WHERE s.type = 'humidity')"""
+
+SPRINKLERS_SQL = """
+SELECT sensor_id, latitude, longitude, 'arrosage/commande/' || sensor_id AS topic
+FROM sensors WHERE type = 'humidity'"""
+
+AUTO_COMMANDS_SQL = f"WITH {_LATEST_CTE} SELECT * FROM auto"
+
+MANUAL_COMMANDS_SQL = """
+SELECT request_id, sensor_id, requested_at, command,
+       'arrosage/commande/' || sensor_id AS topic, 'manual' AS origin
+FROM requests
+WHERE command IN ('ON', 'OFF')
+  AND sensor_id IN (SELECT sensor_id FROM sensors WHERE type = 'humidity')"""
+
+MEAN_HUMIDITY_COMMAND_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT avg(value) AS mean_value, CASE WHEN avg(value) < 30 THEN 'ON' ELSE 'OFF' END AS command
+FROM auto HAVING count(*) > 0"""
+
+IRRIGATION_CYCLE_SQL = f"""
+WITH {_LATEST_CTE},
+manual AS (
+    SELECT sensor_id, command FROM (
+        SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM requests
+        WHERE command IN ('ON', 'OFF')
+          AND sensor_id IN (SELECT sensor_id FROM sensors WHERE type = 'humidity')) WHERE rn = 1)
+SELECT s.sensor_id, 'arrosage/commande/' || s.sensor_id AS topic,
+       coalesce(m.command, a.command) AS command,
+       CASE WHEN m.command IS NOT NULL THEN 'manual' ELSE 'auto' END AS origin
+FROM sensors s
+LEFT JOIN manual m ON m.sensor_id = s.sensor_id
+LEFT JOIN auto a ON a.sensor_id = s.sensor_id
+WHERE s.type = 'humidity' AND (m.command IS NOT NULL OR a.command IS NOT NULL)"""

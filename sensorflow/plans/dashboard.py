@@ -113,3 +113,87 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, types=None, ids=None
         counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("panel"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each
+# report returns; the tests compare the reports with it.
+TYPED_HISTORY_CTE = """typed AS (
+    SELECT id, sensor_id,
+           timezone('UTC', coalesce(try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S.%f'),
+                                    try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S'))) AS ts,
+           value
+    FROM measurements)"""
+
+SENSOR_TYPES_SQL = "SELECT DISTINCT type FROM sensors"
+
+MAP_POINTS_SQL = """
+SELECT sensor_id, type, latitude, longitude FROM sensors
+WHERE type IN ('humidity', 'temperature', 'pressure')"""
+
+SENSOR_COORDINATES_SQL = """
+SELECT sensor_id, type, latitude, longitude FROM sensors
+WHERE type IN ('humidity')
+  AND sensor_id IN ('hub-000000-t1', 'hub-000000-h0', 'hub-000000-h2', 'no-such-sensor')"""
+
+MAP_CENTER_SQL = """
+WITH picks AS (
+    SELECT latitude, longitude,
+           list_position(['no-such-sensor', 'hub-000000-t1', 'hub-000000-h0'], sensor_id) AS pos
+    FROM sensors)
+SELECT latitude, longitude FROM (
+    SELECT latitude, longitude FROM picks WHERE pos IS NOT NULL ORDER BY pos LIMIT 1)
+UNION ALL
+SELECT avg(latitude), avg(longitude) FROM sensors
+WHERE NOT EXISTS (SELECT 1 FROM picks WHERE pos IS NOT NULL)
+HAVING count(*) > 0"""
+
+MAP_CENTROID_SQL = """
+SELECT avg(latitude) AS latitude, avg(longitude) AS longitude FROM sensors
+WHERE type IN ('humidity', 'temperature') HAVING count(*) > 0"""
+
+TYPE_STATS_SQL = f"""
+WITH {TYPED_HISTORY_CTE},
+listed AS (SELECT DISTINCT type FROM sensors UNION SELECT 'rain'),
+labelled AS (SELECT s.type, t.value FROM typed t JOIN sensors s ON s.sensor_id = t.sensor_id)
+SELECT l.type, count(x.value)::BIGINT AS n, avg(x.value) AS mean_value,
+       min(x.value) AS min_value, max(x.value) AS max_value
+FROM listed l LEFT JOIN labelled x ON x.type = l.type
+GROUP BY l.type"""
+
+FILTER_MEASUREMENTS_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT id, sensor_id, ts, value FROM typed
+WHERE sensor_id IN (SELECT sensor_id FROM sensors)"""
+
+MEASUREMENT_COUNT_SQL = """
+SELECT count(*)::BIGINT AS n FROM measurements
+WHERE sensor_id IN (SELECT sensor_id FROM sensors WHERE type = 'humidity')"""
+
+SENSOR_SERIES_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT t.id, t.sensor_id, t.ts, t.value, s.type, s.latitude, s.longitude
+FROM typed t JOIN sensors s ON s.sensor_id = t.sensor_id
+WHERE s.type = 'temperature'"""
+
+ROLLING_MEAN_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT t.id, t.sensor_id, t.ts, t.value, s.type, s.latitude, s.longitude,
+       CASE WHEN count(*) OVER w = 5 THEN avg(t.value) OVER w END AS rolling_mean
+FROM typed t JOIN sensors s ON s.sensor_id = t.sensor_id
+WINDOW w AS (PARTITION BY t.sensor_id ORDER BY t.id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+LATEST_READINGS_SQL = f"""
+WITH {TYPED_HISTORY_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC NULLS LAST, id DESC) AS rn
+    FROM typed WHERE sensor_id IS NOT NULL)
+SELECT sensor_id, id, ts, value FROM ranked WHERE rn = 1"""
+
+ORPHAN_MEASUREMENTS_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT id, sensor_id, ts, value FROM typed
+WHERE sensor_id IS NULL OR sensor_id NOT IN (SELECT sensor_id FROM sensors)"""
+
+LOAD_MEASUREMENTS_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT id, sensor_id, ts, value FROM typed"""

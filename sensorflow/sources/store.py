@@ -24,7 +24,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,23 +73,32 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries = None
 
     # -- commit log ---------------------------------------------------------
 
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made by other writers."""
+        self._entries = None
+
     def log(self) -> list:
-        """Committed entries, oldest first."""
-        try:
-            rows = self.spark.read.schema(LOG).parquet(f"{self.root}/log").collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: (r.seq, r.committed_at, r.path))
+        """Committed entries, oldest first (cached; see :meth:`refresh`)."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(LOG).parquet(f"{self.root}/log").collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: (r.seq, r.committed_at, r.path))
+        return self._entries
 
     def _commit(self, table: str, key: str, path: str) -> None:
+        self.refresh()
         entries = self.log()
         seq = (entries[-1].seq + 1) if entries else 0
         now = datetime.now(timezone.utc)
         row = self.spark.createDataFrame([(seq, table, key, path, now)], LOG)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._entries = entries + [Row(seq=seq, table=table, key=key, path=path, committed_at=now)]
 
     def committed(self, table: str, key: str) -> bool:
         return any(e.table == table and e.key == key for e in self.log())

@@ -39,3 +39,14 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     tables = data_dir(scale)
     assert_same_rows(spark_rows(job(spark, tables)), sql_rows(tables, sql))
+
+
+def test_rolling_mean_in_small_blocks_matches_reference_sql(spark):
+    from sensorflow.operators import reports
+    from sensorflow.sources.tables import Tables
+
+    tables = data_dir("sf0.01")
+    t = Tables(spark, tables)
+    series = reports.sensor_series(t.measurements(), t.sensors())
+    blocked = reports.rolling_mean(series, 5, rows_per_block=700)
+    assert_same_rows(spark_rows(blocked), sql_rows(tables, dashboard.ROLLING_MEAN_SQL))

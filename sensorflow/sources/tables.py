@@ -6,6 +6,20 @@ from .. import schemas
 from ..functions.clock import parse_clock_text
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed landed as a few large files with one row group each is read by a
+    few tasks only, and decoding its JSON payloads after the scan would then
+    run on those few cores. A round-robin exchange fans it out first. Scans
+    that already have enough partitions are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -70,7 +84,7 @@ class Tables:
         return table_path(self.dir, name)
 
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.path("messages"))
+        return spread(read_messages(self.spark, self.path("messages")))
 
     def sensors(self) -> DataFrame:
         return read_sensors(self.spark, self.path("sensors"))

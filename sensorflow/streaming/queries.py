@@ -163,14 +163,29 @@ def stream_type_stats(spark: SparkSession, tables_dir: str, landing: str,
 
 # -- rolling mean ---------------------------------------------------------------
 
+TAILS = T.StructType([
+    T.StructField("sensor_id", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+
+def _last_rows(rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ids of each sensor."""
+    newest = Window.partitionBy("sensor_id").orderBy(F.col("id").desc())
+    return (rows.withColumn("_r", F.row_number().over(newest))
+            .where(F.col("_r") <= k).select("sensor_id", "id", "value"))
+
+
 def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_trigger: int = 1,
                        processing_time: str | None = None):
     """Keep every sensor's ``n``-reading rolling mean current, in id order.
 
-    The accepted readings are kept in the store. For each sensor a micro-batch
-    touches, only rows from its lowest new id onward can change; they are
-    recomputed with the ``n - 1`` stored rows before that point as context and
-    written as a new version.
+    State per sensor is its tail: the ``n - 1`` readings with the highest ids.
+    When a micro-batch brings a sensor only readings newer than its tail, the
+    means come from the tail and the new readings alone. When it brings an
+    older reading, the rows from that reading onward are recomputed from the
+    stored readings of that sensor, with the ``n - 1`` rows before it as
+    context. Changed rows are written as a new version; the tails as well.
     """
     def each(batch: DataFrame, batch_id: int):
         key = f"batch-{batch_id:012d}"
@@ -179,18 +194,33 @@ def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_tri
         new = ingest_ops.decode_readings(batch).select("id", "sensor_id", "ts", "value")
         store.append_measurements(new, key)
         fresh = store.measurement_batch(key)
-        dirty = fresh.groupBy("sensor_id").agg(F.min("id").alias("_from"))
-        stored = store.measurements().join(dirty, "sensor_id")
-        before = Window.partitionBy("sensor_id").orderBy(F.col("id").desc())
-        floor = (stored.where(F.col("id") < F.col("_from"))
-                 .withColumn("_r", F.row_number().over(before)).where(F.col("_r") <= n - 1)
-                 .groupBy("sensor_id").agg(F.min("id").alias("_floor")))
-        context = (stored.join(floor, "sensor_id", "left")
-                   .where(F.col("id") >= F.coalesce(F.col("_floor"), F.col("_from"))))
-        means = reports.rolling_mean(context.select("id", "sensor_id", "ts", "value", "_from"), n)
+        tails = store.read_table("rolling_tails", TAILS)
+        newest = tails.groupBy("sensor_id").agg(F.max("id").alias("_top"))
+        dirty = (fresh.groupBy("sensor_id").agg(F.min("id").alias("_from"))
+                 .join(newest, "sensor_id", "left")
+                 .withColumn("_late", F.coalesce(F.col("_from") <= F.col("_top"), F.lit(False))))
+        in_order = dirty.where(~F.col("_late")).select("sensor_id", "_from")
+        late = dirty.where(F.col("_late")).select("sensor_id", "_from")
+
+        context = (fresh.join(in_order, "sensor_id")
+                   .unionByName(tails.join(in_order, "sensor_id"), allowMissingColumns=True))
+        if late.take(1):
+            stored = store.measurements().join(late, "sensor_id")
+            before = Window.partitionBy("sensor_id").orderBy(F.col("id").desc())
+            floor = (stored.where(F.col("id") < F.col("_from"))
+                     .withColumn("_r", F.row_number().over(before)).where(F.col("_r") <= n - 1)
+                     .groupBy("sensor_id").agg(F.min("id").alias("_floor")))
+            suffix = (stored.join(floor, "sensor_id", "left")
+                      .where(F.col("id") >= F.coalesce(F.col("_floor"), F.col("_from")))
+                      .drop("_floor"))
+            context = context.unionByName(suffix, allowMissingColumns=True)
+        context = context.select("id", "sensor_id", "ts", "value", "_from")
+        means = reports.rolling_mean(context, n)
         changed = means.where(F.col("id") >= F.col("_from")).select(
             "id", "sensor_id", "ts", "value", "rolling_mean", F.lit(batch_id).cast("long").alias("version"))
         store.write_table("rolling", changed, key)
+        kept = tails.join(dirty.select("sensor_id"), "sensor_id", "left_anti")
+        store.write_table("rolling_tails", kept.unionByName(_last_rows(context, n - 1)), key)
 
     return _run(stream_messages(store.spark, landing, max_files_per_trigger), store, "rolling",
                 each, processing_time=processing_time)

@@ -99,3 +99,38 @@ def test_cleanup_stream_keeps_only_recent_sensors(spark, feed):
     assert final.count() > 0
     assert final.count() <= collector.upsert_sensors(spark, data_dir("sf0.001")).count()
     assert clock is not None
+
+
+def _payload(sensor, kind, value):
+    return ('{"sensor_id":"%s","type":"%s","value":%s,"latitude":48,"longitude":2}'
+            % (sensor, kind, value)).encode()
+
+
+def test_rolling_stream_recomputes_after_a_late_reading(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from sensorflow import schemas
+
+    # Made-up feed: sensor "a" gets readings 1-3 and 5-7 first, then the late
+    # reading 4 together with 8; "b" only ever gets new readings; 6 is
+    # delivered twice.
+    base = datetime(2025, 11, 1, tzinfo=timezone.utc)
+
+    def rows(ids):
+        return [(i, base + timedelta(minutes=i), "wokwi/sensor/humidity",
+                 _payload("a" if i < 100 else "b", "humidity", float(i % 100) * 3.5)) for i in ids]
+
+    first = rows([1, 2, 3, 5, 6, 6, 7, 101, 102, 103])
+    second = rows([4, 8, 104, 105, 106, 107])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame(first, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+    store = Store(spark, new_store_root(spark, "t-rolling-late"))
+    queries.run_rolling_stream(store, landing)
+    spark.createDataFrame(second, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+    queries.run_rolling_stream(store, landing)
+
+    everything = spark.createDataFrame(first + second, schemas.MESSAGES)
+    want = reports.rolling_mean(ops.decode_readings(everything).select("id", "sensor_id", "ts", "value"))
+    assert_same_rows(spark_rows(queries.rolling_result(store)), spark_rows(want))
+    means = {r.id: r.rolling_mean for r in queries.rolling_result(store).where("sensor_id = 'a'").collect()}
+    assert means[4] is None and means[5] is not None

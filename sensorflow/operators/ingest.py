@@ -63,6 +63,31 @@ def reject_counts(messages: DataFrame, root: str = SENSOR_TOPIC) -> DataFrame:
     return rejected_messages(messages, root).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+    """Messages that landed more than once: ``seq, topic, received_at, copies``.
+
+    Copies share their seq and are identical, so one partial aggregation per
+    seq finds them.
+    """
+    return (messages.groupBy("seq")
+            .agg(F.count(F.lit(1)).alias("copies"), F.first("topic").alias("topic"),
+                 F.first("received_at").alias("received_at"))
+            .where(F.col("copies") > 1)
+            .select("seq", "topic", "received_at", F.col("copies").cast("long")))
+
+
+def moved_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """Registered sensors whose newest accepted reading puts them somewhere
+    other than the registry's position, with both positions."""
+    summary = reading_summary(reading_pairs(readings))
+    return (sensors.join(summary, "sensor_id")
+            .where((F.col("latitude") != F.col("position.latitude"))
+                   | (F.col("longitude") != F.col("position.longitude")))
+            .select("sensor_id", "type", "latitude", "longitude",
+                    F.col("position.latitude").alias("new_latitude"),
+                    F.col("position.longitude").alias("new_longitude")))
+
+
 def reading_pairs(readings: DataFrame) -> DataFrame:
     """Readings summed up per (sensor_id, reported type).
 

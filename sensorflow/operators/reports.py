@@ -150,6 +150,25 @@ def type_stats(sensors: DataFrame, measurements: DataFrame,
     return type_stats_from_counts(per_sensor_counts(measurements), sensors, types, extra_types)
 
 
+def hourly_type_stats(sensors: DataFrame, measurements: DataFrame,
+                      types: Sequence[str] | None = None) -> DataFrame:
+    """Number, mean, minimum and maximum of the readings of each type per UTC
+    hour, by the registry's current type: the data of a per-type trend chart.
+
+    Readings are summed per (sensor, hour) before the join with the registry.
+    Readings without a time are left out.
+    """
+    hourly = (measurements.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
+              .withColumn("hour", F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600))
+              .groupBy("sensor_id", "hour")
+              .agg(F.count("value").alias("n"), F.sum("value").alias("total"),
+                   F.min("value").alias("low"), F.max("value").alias("high")))
+    chosen = filter_sensors(sensors, types).select("sensor_id", "type")
+    return (hourly.join(chosen, "sensor_id").groupBy("type", "hour")
+            .agg(F.sum("n").cast("long").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_value"),
+                 F.min("low").alias("min_value"), F.max("high").alias("max_value")))
+
+
 def latest_readings(measurements: DataFrame) -> DataFrame:
     """Each sensor's reading with the greatest ts, ties to the highest id.
 

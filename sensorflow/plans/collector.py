@@ -45,6 +45,22 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(store, tables.messages(), "feed")
 
 
+def init_store(spark: SparkSession, root: str) -> Store:
+    """Open the store at ``root``, creating an empty registry if it has none."""
+    return Store(spark, root).init()
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the landed feed that were delivered more than once."""
+    return ops.duplicate_deliveries(Tables(spark, tables_dir).messages())
+
+
+def moved_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered sensors that the feed reports at another position."""
+    tables = Tables(spark, tables_dir)
+    return ops.moved_sensors(tables.sensors(), ops.decode_readings(tables.messages()))
+
+
 def filter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages inside the subscribed topic tree."""
     return ops.filter_topic(Tables(spark, tables_dir).messages())
@@ -87,3 +103,7 @@ def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILTER_TOPIC_SQL = """
 SELECT seq, received_at, topic, payload FROM messages
 WHERE topic = 'wokwi/sensor' OR starts_with(topic, 'wokwi/sensor/')"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT seq, any_value(topic) AS topic, any_value(received_at) AS received_at, count(*)::BIGINT AS copies
+FROM messages GROUP BY seq HAVING count(*) > 1"""

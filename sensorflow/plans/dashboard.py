@@ -69,6 +69,11 @@ def rolling_mean(spark: SparkSession, tables_dir: str, types=None, ids=None, n:
     return reports.rolling_mean(reports.sensor_series(t.measurements(), t.sensors(), types, ids), n)
 
 
+def hourly_type_stats(spark: SparkSession, tables_dir: str, types=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.hourly_type_stats(t.sensors(), t.measurements(), types)
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_readings(Tables(spark, tables_dir).measurements())
 
@@ -197,3 +202,11 @@ WHERE sensor_id IS NULL OR sensor_id NOT IN (SELECT sensor_id FROM sensors)"""
 LOAD_MEASUREMENTS_SQL = f"""
 WITH {TYPED_HISTORY_CTE}
 SELECT id, sensor_id, ts, value FROM typed"""
+
+HOURLY_TYPE_STATS_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT s.type, time_bucket(INTERVAL 1 HOUR, t.ts) AS hour, count(*)::BIGINT AS n,
+       avg(t.value) AS mean_value, min(t.value) AS min_value, max(t.value) AS max_value
+FROM typed t JOIN sensors s ON s.sensor_id = t.sensor_id
+WHERE t.ts IS NOT NULL
+GROUP BY 1, 2"""

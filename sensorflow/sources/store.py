@@ -124,6 +124,12 @@ class Store:
         self._commit(REGISTRY, key, path)
         return True
 
+    def init(self) -> "Store":
+        """Create an empty registry if the store has none; safe to repeat."""
+        if not any(e.table == REGISTRY for e in self.log()):
+            self.write_registry(self.spark.createDataFrame([], schemas.REGISTRY), "init")
+        return self
+
     def registry(self) -> DataFrame:
         """The newest complete registry snapshot, with its bookkeeping columns."""
         entries = [e for e in self.log() if e.table == REGISTRY]

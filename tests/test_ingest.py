@@ -209,3 +209,26 @@ def test_registry_is_written_before_measurements(spark):
 
 def test_store_root_is_fresh(spark):
     assert new_store_root(spark, "x") != new_store_root(spark, "x")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_moved_sensors_match_model(spark, scale):
+    tables = data_dir(scale)
+    sensors = {s["sensor_id"]: s for s in load(tables, "sensors")}
+    newest = {}
+    for r in accepted_readings(load(tables, "messages")):
+        if r["sensor_id"] in sensors and (r["sensor_id"] not in newest or r["id"] > newest[r["sensor_id"]]["id"]):
+            newest[r["sensor_id"]] = r
+    want = [(sid, sensors[sid]["type"], sensors[sid]["latitude"], sensors[sid]["longitude"],
+             r["latitude"], r["longitude"]) for sid, r in newest.items()
+            if (r["latitude"], r["longitude"]) != (sensors[sid]["latitude"], sensors[sid]["longitude"])]
+    assert want
+    assert_same_rows(spark_rows(collector.moved_sensors(spark, tables)), want)
+
+
+def test_store_init_is_idempotent(spark):
+    root = new_store_root(spark, "test-init")
+    first = collector.init_store(spark, root)
+    assert first.sensors().count() == 0
+    again = collector.init_store(spark, root)
+    assert again.registry_versions() == 1

@@ -30,6 +30,8 @@ CASES = {
     "latest_readings": (dashboard.latest_readings, dashboard.LATEST_READINGS_SQL),
     "orphan_measurements": (dashboard.orphan_measurements, dashboard.ORPHAN_MEASUREMENTS_SQL),
     "load_measurements": (dashboard.load_measurements, dashboard.LOAD_MEASUREMENTS_SQL),
+    "hourly_type_stats": (dashboard.hourly_type_stats, dashboard.HOURLY_TYPE_STATS_SQL),
+    "duplicate_deliveries": (collector.duplicate_deliveries, collector.DUPLICATE_DELIVERIES_SQL),
 }
 
 

@@ -7,7 +7,7 @@ seq and are identical, so they never change the registry, but each delivered
 row is stored as a reading.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.payload import decode_parsed, parse_payload
@@ -125,16 +125,17 @@ def _registry_columns(registry: DataFrame) -> DataFrame:
     return registry.select(*cols)
 
 
-def merge_summary(registry: DataFrame, summary: DataFrame) -> DataFrame:
+def merge_summary(registry: DataFrame, summary: DataFrame, keep: tuple = ()) -> DataFrame:
     """Registry after a feed summarised by :func:`reading_summary`.
 
     New sensors are added with their first type and newest position; known
     sensors keep their type and move to the newest reported position. The
     bookkeeping columns ``type_seq`` and ``position_seq`` make the result the
     same whether the feed is applied at once or in pieces in any order.
+    Columns of the summary named in ``keep`` are carried along.
     """
     reg = _registry_columns(registry).alias("r")
-    feed = summary.select("sensor_id", "first_type", "first_id", "position", "last_id").alias("f")
+    feed = summary.select("sensor_id", "first_type", "first_id", "position", "last_id", *keep).alias("f")
     joined = reg.join(feed, F.col("r.sensor_id") == F.col("f.sensor_id"), "full_outer")
     known = F.col("r.sensor_id").isNotNull()
     fed = F.col("f.sensor_id").isNotNull()
@@ -150,6 +151,7 @@ def merge_summary(registry: DataFrame, summary: DataFrame) -> DataFrame:
         F.when(moved, F.col("f.position.longitude")).otherwise(F.col("r.longitude")).alias("longitude"),
         F.when(retype, F.col("f.first_id")).otherwise(F.col("r.type_seq")).alias("type_seq"),
         F.when(moved, F.col("f.last_id")).otherwise(F.col("r.position_seq")).alias("position_seq"),
+        *[F.col(f"f.{c}").alias(c) for c in keep],
     )
 
 
@@ -175,12 +177,19 @@ def new_registrations(sensors: DataFrame, readings: DataFrame) -> DataFrame:
 
 def type_conflicts(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Accepted readings whose reported type differs from the type their
-    sensor keeps in the registry after the feed, counted per pair."""
-    pairs = reading_pairs(readings)
-    registry = merge_summary(sensors, reading_summary(pairs)).select(
-        "sensor_id", F.col("type").alias("registered_type"))
-    return (pairs.join(registry, "sensor_id")
-            .where(F.col("type") != F.col("registered_type"))
+    sensor keeps in the registry after the feed, counted per pair.
+
+    The feed is summed once per (sensor, type); a known sensor keeps its stored
+    type, a new one takes the type of its lowest-id pair, found with a window
+    over the few pairs of each sensor.
+    """
+    pairs = readings.groupBy("sensor_id", "type").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    per_sensor = Window.partitionBy("sensor_id")
+    first = pairs.withColumn("first_type", F.min_by("type", "first_id").over(per_sensor))
+    known = sensors.select("sensor_id", F.col("type").alias("stored_type"))
+    labelled = first.join(known, "sensor_id", "left").withColumn(
+        "registered_type", F.coalesce(F.col("stored_type"), F.col("first_type")))
+    return (labelled.where(F.col("type") != F.col("registered_type"))
             .select("sensor_id", "registered_type", F.col("type").alias("reported_type"),
                     F.col("n").cast("long").alias("n")))
-

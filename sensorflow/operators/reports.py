@@ -81,9 +81,15 @@ def filter_measurements(measurements: DataFrame, sensors: DataFrame,
 
 
 def orphan_measurements(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Readings whose sensor is null or not registered, which reports leave out."""
-    return (measurements.join(sensors.select("sensor_id"), "sensor_id", "left_anti")
-            .select(*MEASUREMENT_COLUMNS))
+    """Readings whose sensor is null or not registered, which reports leave out.
+
+    Rows without a sensor id are orphans by definition and bypass the join, so
+    they never pile up in the one partition that null keys hash to.
+    """
+    unnamed = measurements.where(F.col("sensor_id").isNull())
+    unknown = (measurements.where(F.col("sensor_id").isNotNull())
+               .join(sensors.select("sensor_id"), "sensor_id", "left_anti"))
+    return unnamed.select(*MEASUREMENT_COLUMNS).unionByName(unknown.select(*MEASUREMENT_COLUMNS))
 
 
 def sensor_series(measurements: DataFrame, sensors: DataFrame,

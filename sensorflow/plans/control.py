@@ -1,10 +1,12 @@
 """Irrigation control: automatic and manual valve commands, one cycle at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.topics import valve_topic
 from ..operators import ingest as ingest_ops
-from ..operators import irrigation
+from ..operators import irrigation, reports
 from ..sources.store import Store, new_store_root
 from ..sources.tables import Tables
 
@@ -33,12 +35,32 @@ def mean_humidity_command(spark: SparkSession, tables_dir: str,
 def auto_commands_after_ingest(spark: SparkSession, tables_dir: str,
                                threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
     """Automatic commands once the feed is applied: the registry after the
-    feed, over the stored history together with the newly accepted readings."""
+    feed, over the stored history together with the newly accepted readings.
+
+    The feed is decoded and summed per sensor once: the same row carries the
+    registry update and the sensor's latest feed reading, which is then
+    compared with its latest stored reading.
+    """
     t = Tables(spark, tables_dir)
     feed = ingest_ops.decode_readings(t.messages())
-    registry = ingest_ops.upsert_sensors(t.sensors(), feed)
-    history = t.measurements().unionByName(feed.select("id", "sensor_id", "ts", "value"))
-    return irrigation.auto_commands(registry, history, None, threshold)
+    summary = feed.groupBy("sensor_id").agg(
+        F.max_by(F.struct("ts", "id", "value"), F.struct("ts", "id")).alias("latest"),
+        F.min_by("type", "id").alias("first_type"), F.min("id").alias("first_id"),
+        F.max_by(F.struct("latitude", "longitude"), "id").alias("position"),
+        F.max("id").alias("last_id"))
+    registry = ingest_ops.merge_summary(t.sensors(), summary, keep=("latest",))
+    valves = registry.where(F.col("type") == irrigation.HUMIDITY).select(
+        "sensor_id", valve_topic(F.col("sensor_id")).alias("topic"), "latest")
+    stored = reports.latest_readings(t.measurements()).select(
+        "sensor_id", F.struct("ts", "id", "value").alias("stored"))
+    both = valves.join(stored, "sensor_id", "left").where(
+        F.col("latest").isNotNull() | F.col("stored").isNotNull())
+    feed_wins = F.col("stored").isNull() | (
+        F.col("latest").isNotNull()
+        & (F.struct("latest.ts", "latest.id") > F.struct("stored.ts", "stored.id")))
+    value = F.when(feed_wins, F.col("latest.value")).otherwise(F.col("stored.value"))
+    return both.select("sensor_id", "topic", irrigation.decide(value, threshold).alias("command"),
+                       F.lit(irrigation.AUTO).alias("origin"), value.alias("value"))
 
 
 def control_cycle(store: Store, measurements: DataFrame, requests: DataFrame, cycle: str,

@@ -13,19 +13,21 @@ def ingest(store: Store, messages: DataFrame, batch_key: str) -> DataFrame:
     """Apply one batch of landed messages to ``store``; return what it appended.
 
     Writes, in this order: the quarantined messages, a new registry snapshot,
-    then the accepted readings, so that new readings never look like orphans.
-    Each write is keyed by ``batch_key`` and skipped when already committed,
-    so replaying a batch changes no table.
+    then the accepted readings, and commits the three together, so that new
+    readings never look like orphans and a failed batch leaves no trace. Each
+    write is keyed by ``batch_key`` and skipped when already committed, so
+    replaying a batch changes no table.
     """
     decoded = ops.decode_messages(ops.filter_topic(messages))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_rejects(ops.as_rejects(decoded), batch_key)
-        readings = ops.as_readings(decoded)
-        registry_key = f"ingest:{batch_key}"
-        if not store.committed(REGISTRY, registry_key):
-            store.write_registry(ops.upsert_registry(store.registry(), readings), registry_key)
-        store.append_measurements(readings.select("id", "sensor_id", "ts", "value"), batch_key)
+        with store.transaction():
+            store.write_rejects(ops.as_rejects(decoded), batch_key)
+            readings = ops.as_readings(decoded)
+            registry_key = f"ingest:{batch_key}"
+            if not store.committed(REGISTRY, registry_key):
+                store.write_registry(ops.upsert_registry(store.registry(), readings), registry_key)
+            store.append_measurements(readings.select("id", "sensor_id", "ts", "value"), batch_key)
     finally:
         decoded.unpersist()
     return store.measurement_batch(batch_key)

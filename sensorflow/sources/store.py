@@ -19,6 +19,7 @@ Layout under the root::
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -74,6 +75,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries = None
+        self._pending = None
 
     # -- commit log ---------------------------------------------------------
 
@@ -82,23 +84,56 @@ class Store:
         self._entries = None
 
     def log(self) -> list:
-        """Committed entries, oldest first (cached; see :meth:`refresh`)."""
+        """Committed entries, oldest first, then those pending in an open
+        :meth:`transaction` (cached; see :meth:`refresh`)."""
         if self._entries is None:
             try:
                 rows = self.spark.read.schema(LOG).parquet(f"{self.root}/log").collect()
             except AnalysisException:
                 rows = []
             self._entries = sorted(rows, key=lambda r: (r.seq, r.committed_at, r.path))
-        return self._entries
+        if not self._pending:
+            return self._entries
+        top = self._entries[-1].seq if self._entries else -1
+        return self._entries + [Row(seq=top + 1 + i, table=t, key=k, path=p, committed_at=None)
+                                for i, (t, k, p) in enumerate(self._pending)]
 
     def _commit(self, table: str, key: str, path: str) -> None:
+        if self._pending is not None:
+            self._pending.append((table, key, path))
+            return
+        self._append([(table, key, path)])
+
+    def _append(self, commits: list) -> None:
+        if not commits:
+            return
         self.refresh()
         entries = self.log()
-        seq = (entries[-1].seq + 1) if entries else 0
+        first = (entries[-1].seq + 1) if entries else 0
         now = datetime.now(timezone.utc)
-        row = self.spark.createDataFrame([(seq, table, key, path, now)], LOG)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        self._entries = entries + [Row(seq=seq, table=table, key=key, path=path, committed_at=now)]
+        rows = [(first + i, table, key, path, now) for i, (table, key, path) in enumerate(commits)]
+        self.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._entries = entries + [Row(seq=r[0], table=r[1], key=r[2], path=r[3], committed_at=now)
+                                   for r in rows]
+
+    @contextlib.contextmanager
+    def transaction(self):
+        """Group the commits made inside the block into one log append.
+
+        The writes still happen in program order; their results become
+        visible together when the block ends, or not at all if it fails.
+        Inside the block, reads see the pending commits.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            self._append(pending)
+        finally:
+            self._pending = None
 
     def committed(self, table: str, key: str) -> bool:
         return any(e.table == table and e.key == key for e in self.log())

@@ -71,9 +71,10 @@ def run_ingest_stream(store: Store, landing: str, max_files_per_trigger: int = 1
     feed = stream_messages(store.spark, landing, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int):
-        ingest(store, batch, f"stream-{batch_id}")
-        if after_batch:
-            after_batch(store, batch, batch_id)
+        with store.transaction():
+            ingest(store, batch, f"stream-{batch_id}")
+            if after_batch:
+                after_batch(store, batch, batch_id)
 
     return _run(feed, store, "ingest", each, processing_time=processing_time)
 
@@ -191,6 +192,10 @@ def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_tri
         key = f"batch-{batch_id:012d}"
         if store.committed("rolling", key):
             return
+        with store.transaction():
+            _rolling_batch(batch, batch_id, key)
+
+    def _rolling_batch(batch: DataFrame, batch_id: int, key: str):
         new = ingest_ops.decode_readings(batch).select("id", "sensor_id", "ts", "value")
         store.append_measurements(new, key)
         fresh = store.measurement_batch(key)

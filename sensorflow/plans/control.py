@@ -64,9 +64,15 @@ def auto_commands_after_ingest(spark: SparkSession, tables_dir: str,
 
 
 def control_cycle(store: Store, measurements: DataFrame, requests: DataFrame, cycle: str,
-                  threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
-    """Decide every valve from the store's registry and write the cycle's commands."""
-    commands = irrigation.irrigation_commands(store.sensors(), measurements, requests, None, threshold)
+                  threshold: float = irrigation.DEFAULT_THRESHOLD,
+                  sensors: DataFrame | None = None) -> DataFrame:
+    """Decide every valve and write the cycle's commands to ``store``.
+
+    The registry is the store's newest snapshot unless ``sensors`` is given.
+    Re-running a cycle writes a new version of that cycle only.
+    """
+    registry = store.sensors() if sensors is None else sensors
+    commands = irrigation.irrigation_commands(registry, measurements, requests, None, threshold)
     store.write_commands(commands, cycle)
     return store.commands(cycle, schemas.COMMANDS)
 
@@ -76,8 +82,7 @@ def irrigation_cycle(spark: SparkSession, tables_dir: str,
     """One control cycle over the folder's tables, written to a fresh store."""
     t = Tables(spark, tables_dir)
     store = Store(spark, new_store_root(spark, "control"))
-    store.write_registry(t.sensors(), "import")
-    return control_cycle(store, t.measurements(), t.requests(), "cycle-0", threshold)
+    return control_cycle(store, t.measurements(), t.requests(), "cycle-0", threshold, t.sensors())
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the

@@ -108,3 +108,28 @@ def test_reregistered_sensor_takes_new_type(spark, data):
     assert rows(registry, "sensor_id", "type") == [("h1", "humidity"), ("h2", "humidity"), ("t1", "humidity")]
     stats = {r.type: r.n for r in reports.type_stats(registry, measurements).collect()}
     assert stats == {"humidity": 10}
+
+
+def test_clock_text_is_read_as_utc_whatever_the_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from sensorflow.functions.clock import parse_clock_text
+
+    texts = ["2025-10-26T02:30:00", "2025-10-26T02:30:00.5", "2025-10-02T10:00:00.123456",
+             "2025-10-02", "2025-10-02 10:00:00", "2025-10-02T10:00:00Z", "2025-10-02T10:00:00.1234567",
+             "garbage", None]
+    want = [datetime(2025, 10, 26, 2, 30, tzinfo=timezone.utc),
+            datetime(2025, 10, 26, 2, 30, 0, 500000, tzinfo=timezone.utc),
+            datetime(2025, 10, 2, 10, 0, 0, 123456, tzinfo=timezone.utc)]
+    want_micros = [round(w.timestamp() * 1e6) for w in want] + [None] * 6
+    df = spark.createDataFrame([(t,) for t in texts], "timestamp string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Paris", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(F.unix_micros(parse_clock_text(F.col("timestamp")))).collect()]
+            assert got == want_micros, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

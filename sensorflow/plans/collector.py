@@ -63,6 +63,11 @@ def moved_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.moved_sensors(tables.sensors(), ops.decode_readings(tables.messages()))
 
 
+def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed message feed, every delivered row, with its fixed schema."""
+    return Tables(spark, tables_dir).messages()
+
+
 def filter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages inside the subscribed topic tree."""
     return ops.filter_topic(Tables(spark, tables_dir).messages())
@@ -102,6 +107,8 @@ def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named after the tables).
+READ_MESSAGES_SQL = "SELECT seq, received_at, topic, payload FROM messages"
+
 FILTER_TOPIC_SQL = """
 SELECT seq, received_at, topic, payload FROM messages
 WHERE topic = 'wokwi/sensor' OR starts_with(topic, 'wokwi/sensor/')"""

@@ -77,6 +77,14 @@ def control_cycle(store: Store, measurements: DataFrame, requests: DataFrame, cy
     return store.commands(cycle, schemas.COMMANDS)
 
 
+def effective_commands(spark: SparkSession, tables_dir: str,
+                       threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
+    """The command every valve ends one cycle with, automatic or manual,
+    computed without writing it (the cycle's dry run)."""
+    t = Tables(spark, tables_dir)
+    return irrigation.irrigation_commands(t.sensors(), t.measurements(), t.requests(), None, threshold)
+
+
 def irrigation_cycle(spark: SparkSession, tables_dir: str,
                      threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
     """One control cycle over the folder's tables, written to a fresh store."""
@@ -121,7 +129,7 @@ WITH {_LATEST_CTE}
 SELECT avg(value) AS mean_value, CASE WHEN avg(value) < 30 THEN 'ON' ELSE 'OFF' END AS command
 FROM auto HAVING count(*) > 0"""
 
-IRRIGATION_CYCLE_SQL = f"""
+EFFECTIVE_COMMANDS_SQL = f"""
 WITH {_LATEST_CTE},
 manual AS (
     SELECT sensor_id, command FROM (
@@ -136,3 +144,6 @@ FROM sensors s
 LEFT JOIN manual m ON m.sensor_id = s.sensor_id
 LEFT JOIN auto a ON a.sensor_id = s.sensor_id
 WHERE s.type = 'humidity' AND (m.command IS NOT NULL OR a.command IS NOT NULL)"""
+
+# A cycle writes exactly its effective commands.
+IRRIGATION_CYCLE_SQL = EFFECTIVE_COMMANDS_SQL

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import irrigation, reports
+from ..operators import irrigation, reports, selection
 from ..sources.store import Store, new_store_root
 from ..sources.tables import Tables
 
@@ -22,6 +22,16 @@ MAP_CENTER_IDS = ("no-such-sensor", "hub-000000-t1", "hub-000000-h0")
 EXTRA_STAT_TYPES = ("rain",)
 
 
+def load_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as every report reads it, with its fixed schema."""
+    return Tables(spark, tables_dir).sensors()
+
+
+def filter_sensors(spark: SparkSession, tables_dir: str, types=("humidity",)) -> DataFrame:
+    """Sensors of the chosen types: the ids the sensor picker offers."""
+    return selection.filter_sensors(Tables(spark, tables_dir).sensors(), types)
+
+
 def sensor_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sensor_types(Tables(spark, tables_dir).sensors())
 
@@ -129,6 +139,11 @@ TYPED_HISTORY_CTE = """typed AS (
            value
     FROM measurements)"""
 
+LOAD_SENSORS_SQL = "SELECT sensor_id, type, latitude, longitude FROM sensors"
+
+FILTER_SENSORS_SQL = """
+SELECT sensor_id, type, latitude, longitude FROM sensors WHERE type IN ('humidity')"""
+
 SENSOR_TYPES_SQL = "SELECT DISTINCT type FROM sensors"
 
 MAP_POINTS_SQL = """

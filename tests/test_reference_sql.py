@@ -11,6 +11,8 @@ CASES = {
     "manual_commands": (control.manual_commands, control.MANUAL_COMMANDS_SQL),
     "mean_humidity_command": (control.mean_humidity_command, control.MEAN_HUMIDITY_COMMAND_SQL),
     "irrigation_cycle": (control.irrigation_cycle, control.IRRIGATION_CYCLE_SQL),
+    "effective_commands": (control.effective_commands, control.EFFECTIVE_COMMANDS_SQL),
+    "read_messages": (collector.read_messages, collector.READ_MESSAGES_SQL),
     "filter_topic": (collector.filter_topic, collector.FILTER_TOPIC_SQL),
     "last_seen": (retention.last_seen, retention.LAST_SEEN_SQL),
     "silent_sensors": (retention.silent_sensors, retention.SILENT_SENSORS_SQL),
@@ -18,6 +20,8 @@ CASES = {
     "sensor_status": (retention.sensor_status, retention.SENSOR_STATUS_SQL),
     "cleanup_sensors": (retention.cleanup_sensors, retention.CLEANUP_SENSORS_SQL),
     "sensor_types": (dashboard.sensor_types, dashboard.SENSOR_TYPES_SQL),
+    "load_sensors": (dashboard.load_sensors, dashboard.LOAD_SENSORS_SQL),
+    "filter_sensors": (dashboard.filter_sensors, dashboard.FILTER_SENSORS_SQL),
     "map_points": (dashboard.map_points, dashboard.MAP_POINTS_SQL),
     "sensor_coordinates": (dashboard.sensor_coordinates, dashboard.SENSOR_COORDINATES_SQL),
     "map_center": (dashboard.map_center, dashboard.MAP_CENTER_SQL),

@@ -200,16 +200,12 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000)
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    stats = series.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
-                       F.count(F.lit(1)).alias("rows")).first()
     frame = Window.partitionBy("sensor_id", "_block").orderBy("id").rowsBetween(1 - n, 0)
     columns = series.columns
-    if not stats or not stats["rows"]:
+    block, blocks = id_block(series, rows_per_block)
+    if not blocks:
         return series.withColumn("rolling_mean", F.lit(None).cast("double"))
-    blocks = max(1, math.ceil(stats["rows"] / max(1, rows_per_block)))
-    width = (stats["hi"] - stats["lo"]) // blocks + 1
-    blocked = series.withColumn("_block", F.expr(f"(id - {stats['lo']}) div {width}")) \
-                    .withColumn("_halo", F.lit(False))
+    blocked = series.withColumn("_block", block).withColumn("_halo", F.lit(False))
     if blocks > 1 and n > 1:
         blocked = blocked.unionByName(_halo_rows(blocked, n - 1), allowMissingColumns=True)
     windowed = blocked.select(
@@ -218,6 +214,65 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000)
         *columns, F.when(F.col("_k") == n, F.col("_m")).alias("rolling_mean"))
 
 
+def id_block(rows: DataFrame, rows_per_block: int):
+    """A column cutting ``rows`` into id ranges of about ``rows_per_block``
+    rows overall (ids are taken to be spread over their range, as a feed
+    sequence is), and the number of ranges; ``(None, 0)`` when there are no
+    rows. Costs one small aggregate action."""
+    stats = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                     F.count(F.lit(1)).alias("rows")).first()
+    if not stats or not stats["rows"]:
+        return None, 0
+    blocks = max(1, math.ceil(stats["rows"] / max(1, rows_per_block)))
+    width = (stats["hi"] - stats["lo"]) // blocks + 1
+    return F.expr(f"(id - {stats['lo']}) div {width}"), blocks
+
+
+def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
+    """Stored readings whose time is earlier than that of the reading stored
+    just before them for the same sensor (by id), with how far back in seconds.
+
+    These are the places where the latest reading by time and the newest by
+    storage order disagree: clocks set back, zone changes, late writes. Rows
+    without a sensor id are left out; a row or predecessor without a time is
+    never reported. Like :func:`rolling_mean`, each sensor's history is cut
+    into id blocks; a block's first row takes its predecessor from the last
+    row of the sensor's previous non-empty block, found by aggregation.
+    """
+    rows = measurements.where(F.col("sensor_id").isNotNull()).select("id", "sensor_id", "ts")
+    block, blocks = id_block(rows, rows_per_block)
+    out = ("sensor_id", "id", "ts", "previous_id", "previous_ts", "seconds_back")
+    if not blocks:
+        return (rows.select("sensor_id", "id", "ts", F.col("id").alias("previous_id"),
+                            F.col("ts").alias("previous_ts"), F.lit(None).cast("double").alias("seconds_back"))
+                .where(F.lit(False)))
+    blocked = rows.withColumn("_block", block)
+    if blocks == 1:
+        blocked = blocked.select("*", F.lit(None).cast("long").alias("_carry_id"),
+                                 F.lit(None).cast("timestamp").alias("_carry_ts"))
+    else:
+        per_sensor = Window.partitionBy("sensor_id").orderBy("_block")
+        carry = (blocked.groupBy("sensor_id", "_block")
+                 .agg(F.max("id").alias("_last_id"), F.max_by("ts", "id").alias("_last_ts"))
+                 .select("sensor_id", "_block",
+                         F.lag("_last_id").over(per_sensor).alias("_carry_id"),
+                         F.lag("_last_ts").over(per_sensor).alias("_carry_ts")))
+        blocked = blocked.join(carry, ["sensor_id", "_block"])
+    in_block = Window.partitionBy("sensor_id", "_block").orderBy("id")
+    lagged = blocked.select(
+        "sensor_id", "id", "ts", "_carry_id", "_carry_ts",
+        F.lag("id").over(in_block).alias("_prev_id"), F.lag("ts").over(in_block).alias("_prev_ts"))
+    first_in_block = F.col("_prev_id").isNull()
+    previous_id = F.when(first_in_block, F.col("_carry_id")).otherwise(F.col("_prev_id"))
+    previous_ts = F.when(first_in_block, F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
+    return (lagged.select("sensor_id", "id", "ts", previous_id.alias("previous_id"),
+                          previous_ts.alias("previous_ts"))
+            .where(F.col("ts") < F.col("previous_ts"))
+            .withColumn("seconds_back",
+                        (F.unix_micros("previous_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0))
+            .select(*out))
+
+
 def _halo_rows(blocked: DataFrame, k: int) -> DataFrame:
     """For every (sensor, block), the ``k`` rows of that sensor just before the block."""
     last_first = Window.partitionBy("sensor_id", "_block").orderBy(F.col("id").desc())

@@ -88,6 +88,11 @@ def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_readings(Tables(spark, tables_dir).measurements())
 
 
+def clock_steps_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings timed earlier than their sensor's previous stored reading."""
+    return reports.clock_steps_back(Tables(spark, tables_dir).measurements())
+
+
 def orphan_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.orphan_measurements(t.measurements(), t.sensors())
@@ -225,3 +230,13 @@ SELECT s.type, time_bucket(INTERVAL 1 HOUR, t.ts) AS hour, count(*)::BIGINT AS n
 FROM typed t JOIN sensors s ON s.sensor_id = t.sensor_id
 WHERE t.ts IS NOT NULL
 GROUP BY 1, 2"""
+
+CLOCK_STEPS_BACK_SQL = f"""
+WITH {TYPED_HISTORY_CTE},
+ordered AS (
+    SELECT sensor_id, id, ts, lag(id) OVER w AS previous_id, lag(ts) OVER w AS previous_ts
+    FROM typed WHERE sensor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY sensor_id ORDER BY id))
+SELECT sensor_id, id, ts, previous_id, previous_ts,
+       (epoch_us(previous_ts) - epoch_us(ts)) / 1e6 AS seconds_back
+FROM ordered WHERE ts < previous_ts"""

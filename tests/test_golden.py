@@ -133,3 +133,13 @@ def test_clock_text_is_read_as_utc_whatever_the_session_zone(spark):
             assert got == want_micros, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_clock_steps_back_across_blocks(data):
+    _, _, _, measurements = data
+    # Reading 10 of h1 is timed 10:35 after reading 9 at 10:40; h2's equal
+    # times at 10:30 are a tie, not a step.
+    for block in (2_000_000, 3, 1):
+        got = rows(reports.clock_steps_back(measurements, block),
+                   "sensor_id", "id", "previous_id", "seconds_back")
+        assert got == [("h1", 10, 9, 300.0)], block

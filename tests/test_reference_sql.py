@@ -33,6 +33,7 @@ CASES = {
     "rolling_mean": (dashboard.rolling_mean, dashboard.ROLLING_MEAN_SQL),
     "latest_readings": (dashboard.latest_readings, dashboard.LATEST_READINGS_SQL),
     "orphan_measurements": (dashboard.orphan_measurements, dashboard.ORPHAN_MEASUREMENTS_SQL),
+    "clock_steps_back": (dashboard.clock_steps_back, dashboard.CLOCK_STEPS_BACK_SQL),
     "load_measurements": (dashboard.load_measurements, dashboard.LOAD_MEASUREMENTS_SQL),
     "hourly_type_stats": (dashboard.hourly_type_stats, dashboard.HOURLY_TYPE_STATS_SQL),
     "duplicate_deliveries": (collector.duplicate_deliveries, collector.DUPLICATE_DELIVERIES_SQL),
@@ -56,3 +57,12 @@ def test_rolling_mean_in_small_blocks_matches_reference_sql(spark):
     series = reports.sensor_series(t.measurements(), t.sensors())
     blocked = reports.rolling_mean(series, 5, rows_per_block=700)
     assert_same_rows(spark_rows(blocked), sql_rows(tables, dashboard.ROLLING_MEAN_SQL))
+
+
+def test_clock_steps_back_in_small_blocks_matches_reference_sql(spark):
+    from sensorflow.operators import reports
+    from sensorflow.sources.tables import Tables
+
+    tables = data_dir("sf0.01")
+    blocked = reports.clock_steps_back(Tables(spark, tables).measurements(), rows_per_block=700)
+    assert_same_rows(spark_rows(blocked), sql_rows(tables, dashboard.CLOCK_STEPS_BACK_SQL))

@@ -202,7 +202,7 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000)
         raise ValueError("n must be at least 1")
     frame = Window.partitionBy("sensor_id", "_block").orderBy("id").rowsBetween(1 - n, 0)
     columns = series.columns
-    block, blocks = id_block(series, rows_per_block)
+    block, blocks = range_block(series, rows_per_block)
     if not blocks:
         return series.withColumn("rolling_mean", F.lit(None).cast("double"))
     blocked = series.withColumn("_block", block).withColumn("_halo", F.lit(False))
@@ -214,18 +214,19 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000)
         *columns, F.when(F.col("_k") == n, F.col("_m")).alias("rolling_mean"))
 
 
-def id_block(rows: DataFrame, rows_per_block: int):
-    """A column cutting ``rows`` into id ranges of about ``rows_per_block``
-    rows overall (ids are taken to be spread over their range, as a feed
-    sequence is), and the number of ranges; ``(None, 0)`` when there are no
-    rows. Costs one small aggregate action."""
-    stats = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+def range_block(rows: DataFrame, rows_per_block: int, key: str = "id"):
+    """A column cutting ``rows`` into ranges of the integer SQL expression
+    ``key`` holding about ``rows_per_block`` rows overall (the key is taken to
+    be spread over its range, as a feed sequence or arrival time is), and the
+    number of ranges; ``(None, 0)`` when there are no rows. Costs one small
+    aggregate action."""
+    stats = rows.agg(F.min(F.expr(key)).alias("lo"), F.max(F.expr(key)).alias("hi"),
                      F.count(F.lit(1)).alias("rows")).first()
-    if not stats or not stats["rows"]:
+    if not stats or not stats["rows"] or stats["lo"] is None:
         return None, 0
     blocks = max(1, math.ceil(stats["rows"] / max(1, rows_per_block)))
     width = (stats["hi"] - stats["lo"]) // blocks + 1
-    return F.expr(f"(id - {stats['lo']}) div {width}"), blocks
+    return F.expr(f"({key} - {stats['lo']}) div {width}"), blocks
 
 
 def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
@@ -240,7 +241,7 @@ def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -
     row of the sensor's previous non-empty block, found by aggregation.
     """
     rows = measurements.where(F.col("sensor_id").isNotNull()).select("id", "sensor_id", "ts")
-    block, blocks = id_block(rows, rows_per_block)
+    block, blocks = range_block(rows, rows_per_block)
     out = ("sensor_id", "id", "ts", "previous_id", "previous_ts", "seconds_back")
     if not blocks:
         return (rows.select("sensor_id", "id", "ts", F.col("id").alias("previous_id"),

@@ -68,6 +68,11 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).messages()
 
 
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted feed readings that arrive after a higher-seq reading of their sensor."""
+    return ops.late_readings(ops.decode_readings(Tables(spark, tables_dir).messages()))
+
+
 def filter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages inside the subscribed topic tree."""
     return ops.filter_topic(Tables(spark, tables_dir).messages())

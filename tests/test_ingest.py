@@ -232,3 +232,30 @@ def test_store_init_is_idempotent(spark):
     assert first.sensors().count() == 0
     again = collector.init_store(spark, root)
     assert again.registry_versions() == 1
+
+
+def _late_model(readings):
+    """Brute force: a reading is late when a higher-id reading of its sensor
+    arrived strictly earlier; it is overtaken by the highest such id."""
+    by_sensor = {}
+    for r in readings:
+        by_sensor.setdefault(r["sensor_id"], []).append(r)
+    out = []
+    for rows in by_sensor.values():
+        for r in rows:
+            ahead = [s for s in rows if s["id"] > r["id"] and s["ts"] < r["ts"]]
+            if ahead:
+                top = max(ahead, key=lambda s: s["id"])
+                delay = (r["ts"] - top["ts"]).total_seconds()
+                out.append((r["sensor_id"], r["id"], r["ts"], top["id"], top["ts"], delay))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_late_readings_match_model(spark, scale):
+    tables = data_dir(scale)
+    want = _late_model(accepted_readings(load(tables, "messages")))
+    assert want, "the feed is expected to hold late readings"
+    readings = ops.decode_readings(Tables(spark, tables).messages())
+    for block in (2_000_000, 400):
+        assert_same_rows(spark_rows(ops.late_readings(readings, block)), want)

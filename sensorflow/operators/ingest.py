@@ -204,7 +204,7 @@ def late_readings(readings: DataFrame, rows_per_block: int = 2_000_000) -> DataF
     ``overtaken_by`` is the highest id of the sensor that arrived strictly
     earlier, ``overtaken_at`` its arrival and ``delay_seconds`` how long after
     it this reading arrived; this is the lateness a stream keyed by seq must
-    absorb. Every delivered row is judged, so a late copy appears twice.
+    absorb. Every delivered row is checked, so a late copy appears twice.
 
     The arrivals are cut into time ranges; inside a (sensor, range) a running
     maximum over the earlier rows is taken, and the newest reading of the

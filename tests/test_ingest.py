@@ -259,3 +259,31 @@ def test_late_readings_match_model(spark, scale):
     readings = ops.decode_readings(Tables(spark, tables).messages())
     for block in (2_000_000, 400):
         assert_same_rows(spark_rows(ops.late_readings(readings, block)), want)
+
+
+def test_a_batch_that_fails_midway_leaves_no_trace_and_its_rerun_is_whole(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    store = collector.open_store(spark, tables, "test-failure")
+    before = len(store.log())
+
+    class Lost(Exception):
+        pass
+
+    def fail(*args, **kwargs):
+        raise Lost("task lost while writing measurements")
+
+    broken = Store(spark, store.root)
+    broken.append_measurements = fail
+    with pytest.raises(Lost):
+        collector.ingest(broken, tables.messages(), "feed")
+    store.refresh()
+    assert len(store.log()) == before
+    assert store.registry_versions() == 1
+    assert store.rejects().count() == 0
+
+    appended = spark_rows(collector.ingest(store, tables.messages(), "feed"))
+    clean = collector.open_store(spark, tables, "test-clean")
+    collector.ingest(clean, tables.messages(), "feed")
+    assert_same_rows(appended, spark_rows(clean.measurements()))
+    assert_same_rows(spark_rows(store.sensors()), spark_rows(clean.sensors()))
+    assert_same_rows(spark_rows(store.rejects()), spark_rows(clean.rejects()))

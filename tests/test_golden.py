@@ -143,3 +143,10 @@ def test_clock_steps_back_across_blocks(data):
         got = rows(reports.clock_steps_back(measurements, block),
                    "sensor_id", "id", "previous_id", "seconds_back")
         assert got == [("h1", 10, 9, 300.0)], block
+
+
+def test_cleanup_is_idempotent(data):
+    _, _, sensors, measurements = data
+    once = retention.cleanup_sensors(sensors, measurements, AS_OF, TTL)
+    twice = retention.cleanup_sensors(once, measurements, AS_OF, TTL)
+    assert rows(twice, "sensor_id", "type") == rows(once, "sensor_id", "type")

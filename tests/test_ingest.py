@@ -287,3 +287,16 @@ def test_a_batch_that_fails_midway_leaves_no_trace_and_its_rerun_is_whole(spark)
     assert_same_rows(appended, spark_rows(clean.measurements()))
     assert_same_rows(spark_rows(store.sensors()), spark_rows(clean.sensors()))
     assert_same_rows(spark_rows(store.rejects()), spark_rows(clean.rejects()))
+
+
+def test_rerunning_a_cleanup_writes_no_new_registry(spark):
+    from sensorflow.plans import retention
+
+    tables = Tables(spark, data_dir("sf0.01"))
+    store = collector.open_store(spark, tables, "test-cleanup")
+    first = spark_rows(retention.cleanup(store, tables.measurements(), retention.REPORT_AS_OF))
+    versions = store.registry_versions()
+    again = spark_rows(retention.cleanup(store, tables.measurements(), retention.REPORT_AS_OF))
+    assert store.registry_versions() == versions == 2
+    assert_same_rows(again, first)
+    assert len(first) < tables.sensors().count()

@@ -22,37 +22,40 @@ from pyspark.sql import functions as F
 
 from .common import read_table, text_key, written
 from .components import components
-from .minhash import band_keys, signature
+from .minhash import band_keys, signatures
 from .shingles import mixed, shingle_sets
 
-BANDS, ROWS = 36, 6
-SKETCH_BITS = 256
+BINS, BANDS, ROWS = 256, 36, 6
+DOCS_AT_ONCE = 500
 # Smaller sets can't be alike without being equal.
 SMALLEST_ALIKE = 6
 FEATURES = ("row long, doc_id long, text_key long, n_shingles long, set1 long, set2 long, "
             "sketch array<long>, bands array<long>")
 
 
+def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
+    """Rows of a matrix as lists, null where a document has none."""
+    ends = np.concatenate([[0], np.cumsum(present)]) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.view(np.int64).ravel()),
+                                    mask=pa.array(~present))
+
+
 def _features(batches):
     """Set size, set fingerprint, sketch and band keys of each text."""
     for batch in batches:
-        n, set1, set2, sketches, bands = [], [], [], [], []
-        for hashes in shingle_sets(batch.column(3)):
-            n.append(len(hashes))
-            set1.append(int(mixed(hashes).sum(dtype=np.uint64).view(np.int64)))
-            set2.append(int(mixed(hashes ^ np.uint64(7)).sum(dtype=np.uint64).view(np.int64)))
-            if len(hashes) >= SMALLEST_ALIKE:
-                values = signature(hashes, max(BANDS * ROWS, SKETCH_BITS))
-                sketches.append(np.packbits(values[:SKETCH_BITS].astype(np.uint8) & 1).view(np.int64))
-                bands.append(band_keys(signature(hashes, BANDS * ROWS), ROWS).view(np.int64))
-            else:
-                sketches.append(None)
-                bands.append(None)
-        longs = pa.list_(pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(n, pa.int64()), pa.array(set1, pa.int64()), pa.array(set2, pa.int64()),
-             pa.array(sketches, longs), pa.array(bands, longs)],
-            names=["row", "doc_id", "text_key", "n_shingles", "set1", "set2", "sketch", "bands"])
+        for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+            part = batch.slice(at, DOCS_AT_ONCE)
+            sets = list(shingle_sets(part.column(3)))
+            sums = np.array([[mixed(h).sum(dtype=np.uint64), mixed(h ^ np.uint64(7)).sum(dtype=np.uint64)]
+                             for h in sets], np.uint64).view(np.int64)
+            sizes = np.array([len(h) for h in sets])
+            large = sizes >= SMALLEST_ALIKE
+            values = signatures([h for h, is_large in zip(sets, large, strict=True) if is_large], BINS)
+            sketch = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], pa.array(sizes), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
+                 _lists(sketch, large), _lists(band_keys(values[:, :BANDS * ROWS], ROWS), large)],
+                names=["row", "doc_id", "text_key", "n_shingles", "set1", "set2", "sketch", "bands"])
 
 
 def _confirm(percent: int):
@@ -74,11 +77,11 @@ def _confirm(percent: int):
 def _similar(percent: int):
     """Whether sizes and sketches allow hub ``h`` and member ``m`` to be alike."""
     sizes = F.least("h.n", "m.n") * 100 >= F.greatest("h.n", "m.n") * percent
-    apart = sum(F.bit_count(F.col("h.sketch")[i].bitwiseXOR(F.col("m.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    apart = sum(F.bit_count(F.col("h.sketch")[i].bitwiseXOR(F.col("m.sketch")[i])) for i in range(BINS // 64))
     share = percent / 100
     # Bits differ with half the distance as their chance; five deviations more are let through.
     chance = (1 - share) / 2
-    return sizes & (apart <= SKETCH_BITS * chance + 5 * (SKETCH_BITS * chance * (1 - chance)) ** 0.5)
+    return sizes & (apart <= BINS * chance + 5 * (BINS * chance * (1 - chance)) ** 0.5)
 
 
 def _pairs(members: DataFrame, hubs_per_bucket: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -109,23 +112,22 @@ def link_classes(docs: DataFrame, features: DataFrame, percent: int) -> DataFram
     texts = written(wanted.alias("f").join(docs.select("doc_id", "text").alias("d"), same)
                     .select(F.col("f.row").alias("node"), "d.text"), "texts")
 
-    links, hubs_per_bucket = None, 1
+    linked, hubs_per_bucket = None, 1
     while True:
         hubs, pairs = _pairs(members, hubs_per_bucket, percent)
         found = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                  .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                  .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long"))
         found = written(found, "found")
-        links = found if links is None else links.union(found)
-        linked = components(links)
-        roots = linked.select("node", F.col("root").alias("new_root"))
-        members = (members.join(hubs, ["key", "node"], "left_anti").join(roots, "node", "left")
-                   .withColumn("root", F.coalesce("new_root", "node")).drop("new_root"))
+        if linked is None or not found.isEmpty():
+            linked = components(found if linked is None else found.union(linked.select("node", "root")))
+        members = (members.drop("root").join(hubs, ["key", "node"], "left_anti").join(linked, "node", "left")
+                   .withColumn("root", F.coalesce("root", "node")))
         still_apart = members.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
         members = written(members.join(still_apart.select("key"), "key"), "buckets")
         if members.isEmpty():
             return linked
-        hubs_per_bucket = max(16, hubs_per_bucket * 4)
+        hubs_per_bucket *= 32
 
 
 def groups(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -13,7 +13,7 @@ _BYTE_VALUE = _rng.integers(0, 2 ** 64, 256, np.uint64)
 for _upper in range(65, 91):  # A-Z count as a-z
     _BYTE_VALUE[_upper] = _BYTE_VALUE[_upper + 32]
 _PLACE_FACTOR = _rng.integers(0, 2 ** 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15 | 3
+BASE = 0x9E3779B97F4A7C15 | 3
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
 
@@ -25,13 +25,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out)
 
 
-_UP, _DOWN = _powers(_BASE, BLOCK_BYTES + 1), _powers(pow(_BASE, -1, 2 ** 64), BLOCK_BYTES + 1)
+_UP, _DOWN = powers(BASE, BLOCK_BYTES + 1), powers(pow(BASE, -1, 2 ** 64), BLOCK_BYTES + 1)
 
 
 def word_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def word_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends[cuts - 1] = word[cuts - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     up, down = (_UP, _DOWN) if len(data) <= BLOCK_BYTES else (
-        _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 2 ** 64), len(data) + 1))
+        powers(BASE, len(data) + 1), powers(pow(BASE, -1, 2 ** 64), len(data) + 1))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[begins]) * down[begins]), begins

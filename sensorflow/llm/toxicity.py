@@ -53,24 +53,38 @@ class Automaton:
         return out
 
 
+def halves(text: str, length: int) -> tuple:
+    """The pieces of ``text`` that a term of ``length`` letters within one edit
+    may have as its first or second half."""
+    cut = length // 2
+    return (length, 0, text[:cut]), (length, 1, text[cut - length:])
+
+
 class Lexicon:
-    """Terms with their trie; remembers the words it has looked up."""
+    """Terms in tries; remembers the words it has looked up.
+
+    One edit leaves one half of a term as it is. There is a trie for each half,
+    so a word only meets terms that share a half with it.
+    """
 
     def __init__(self, terms: list[str]):
-        self.terms, self.trie, self.known = set(terms), {}, {}
-        long = [t for t in terms if len(t) >= MIN_FUZZY_LENGTH]
-        # One edit leaves the first or the last three letters of a longer term as they are.
-        self.heads, self.tails = {t[:3] for t in long}, {t[-3:] for t in long}
-        for term in long:
-            node = self.trie
-            for char in term:
-                node = node.setdefault(char, {})
-            node[""] = term
+        self.terms, self.tries, self.known = set(terms), {}, {}
+        for term in terms:
+            if len(term) >= MIN_FUZZY_LENGTH:
+                for half in halves(term, len(term)):
+                    node = self.tries.setdefault(half, {})
+                    for char in term:
+                        node = node.setdefault(char, {})
+                    node[""] = term
 
     def near(self, word: str) -> bool:
         """Whether a term lies within one edit of ``word``."""
+        paths = []
         automaton = Automaton(word)
-        paths = [(self.trie, automaton.start())]
+        for length in (len(word) - 1, len(word), len(word) + 1):
+            for half in halves(word, length):
+                if half in self.tries:
+                    paths.append((self.tries[half], automaton.start()))
         while paths:
             node, state = paths.pop()
             for char, below in node.items():
@@ -89,8 +103,8 @@ class Lexicon:
         if found is None:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            may_be = len(word) >= MIN_FUZZY_LENGTH - 1 and (word[:3] in self.heads or word[-3:] in self.tails)
-            found = self.known[word] = 2 if word in self.terms else int(may_be and self.near(word))
+            found = self.known[word] = 2 if word in self.terms else int(
+                len(word) >= MIN_FUZZY_LENGTH - 1 and self.near(word))
         return found
 
     def hits(self, text: str) -> tuple[int, int, int]:

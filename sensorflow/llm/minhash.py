@@ -38,7 +38,7 @@ def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
 def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
     """One key per run of ``rows`` bins of each signature; equal keys at one
     place mean equal bins."""
-    table = values.reshape(len(values), -1, rows)
+    table = values.reshape(len(values), values.shape[1] // rows, rows)
     keys = np.broadcast_to(np.arange(table.shape[1], dtype=np.uint64), table.shape[:2])
     for k in range(rows):
         keys = mixed(keys + table[:, :, k])

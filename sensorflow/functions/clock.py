@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 # Collector clock text: ISO 8601 date and time with an optional fraction of up
 # to six digits and no zone.
-CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_MICROS_PER_DAY = 86_400_000_000
+CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_clock_text(text: Column) -> Column:
     """ISO 8601 clock text read as a UTC instant; null when it is not one.
 
-    Text of the exact shape is cast to a local date-time, which involves no
-    zone, and turned into microseconds since the epoch by arithmetic, so the
-    result never depends on the session time zone.
+    Text of the exact shape is cast with the zone it lacks, so the result never
+    depends on the session time zone.
     """
-    local = F.when(text.rlike(CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
-    micros = (F.unix_date(local.cast("date")).cast("long") * _MICROS_PER_DAY
-              + (F.hour(local) * 3600 + F.minute(local) * 60).cast("long") * 1_000_000
-              + (F.extract(F.lit("SECOND"), local) * 1_000_000).cast("long"))
-    return F.timestamp_micros(micros)
+    return F.when(text.rlike(CLOCK_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

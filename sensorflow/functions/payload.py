@@ -41,7 +41,7 @@ _OPTIONS = {
 
 # Finite decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent. Hex floats, "nan", "inf", "1_000" and "12,5" do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _kind_probe(text: Column, kind: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decode_parsed, parse_payload
 from ..functions.topics import SENSOR_TOPIC, in_topic_tree
-from .reports import range_block
+from .reports import sensor_blocks
 
 MESSAGE_COLUMNS = ("seq", "received_at", "topic", "payload")
 READING_COLUMNS = ("id", "sensor_id", "type", "ts", "value", "latitude", "longitude")
@@ -206,30 +206,22 @@ def late_readings(readings: DataFrame, rows_per_block: int = 2_000_000) -> DataF
     it this reading arrived; this is the lateness a stream keyed by seq must
     absorb. Every delivered row is checked, so a late copy appears twice.
 
-    The arrivals are cut into time ranges; inside a (sensor, range) a running
-    maximum over the earlier rows is taken, and the newest reading of the
-    sensor's earlier ranges is carried in by aggregation, so a sensor sending
-    a large share of the feed is spread over many tasks.
+    The arrivals of a sensor with more than ``rows_per_block`` rows are cut into
+    time ranges; inside a range a running maximum over the earlier rows is
+    taken, and the newest reading of the sensor's earlier ranges is carried in
+    by aggregation, so such a sensor is spread over many tasks.
     """
     rows = readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()).select(
         "sensor_id", "id", "ts")
-    block, blocks = range_block(rows, rows_per_block, key="unix_micros(ts)")
     newest = F.struct(F.col("id").alias("id"), F.col("ts").alias("ts"))
-    if not blocks:
-        blocked = rows.withColumn("_block", F.lit(0)).withColumn("_carry", F.lit(None).cast(
-            "struct<id:bigint,ts:timestamp>"))
-    elif blocks == 1:
-        blocked = rows.withColumn("_block", block).withColumn("_carry", F.lit(None).cast(
-            "struct<id:bigint,ts:timestamp>"))
-    else:
-        blocked = rows.withColumn("_block", block)
-        before = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        carry = (blocked.groupBy("sensor_id", "_block")
-                 .agg(F.max("id").alias("_top_id"), F.max_by("ts", "id").alias("_top_ts"))
-                 .select("sensor_id", "_block",
-                         F.max(F.struct(F.col("_top_id").alias("id"), F.col("_top_ts").alias("ts")))
-                         .over(before).alias("_carry")))
-        blocked = blocked.join(carry, ["sensor_id", "_block"])
+    blocked = sensor_blocks(rows, rows_per_block, key="unix_micros(ts)")
+    before = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (blocked.where("_cut").groupBy("sensor_id", "_block")
+             .agg(F.max("id").alias("_top_id"), F.max_by("ts", "id").alias("_top_ts"))
+             .select("sensor_id", "_block",
+                     F.max(F.struct(F.col("_top_id").alias("id"), F.col("_top_ts").alias("ts")))
+                     .over(before).alias("_carry")))
+    blocked = blocked.join(carry, ["sensor_id", "_block"], "left")
     earlier = (Window.partitionBy("sensor_id", "_block").orderBy("ts", "id")
                .rowsBetween(Window.unboundedPreceding, -1))
     seen = F.greatest(F.col("_carry"), F.max(newest).over(earlier))

@@ -193,40 +193,43 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000)
     The mean covers the row and the ``n - 1`` rows of the same sensor just
     before it by ``id``; it is null while fewer than ``n`` rows exist.
 
-    To keep a sensor with a huge history out of a single task, rows are cut
-    into id blocks of about ``rows_per_block`` rows overall. Each block of a
-    sensor is windowed on its own, after receiving the ``n - 1`` rows that
-    precede it (its halo), found among the last rows of the earlier blocks.
+    A sensor with more than ``rows_per_block`` rows is cut into id blocks, so
+    its history never lands in a single task. Each block is windowed on its own,
+    after receiving the ``n - 1`` rows that precede it (its halo), found among
+    the last rows of the sensor's earlier blocks. Other sensors are left whole.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     frame = Window.partitionBy("sensor_id", "_block").orderBy("id").rowsBetween(1 - n, 0)
     columns = series.columns
-    block, blocks = range_block(series, rows_per_block)
-    if not blocks:
-        return series.withColumn("rolling_mean", F.lit(None).cast("double"))
-    blocked = series.withColumn("_block", block).withColumn("_halo", F.lit(False))
-    if blocks > 1 and n > 1:
-        blocked = blocked.unionByName(_halo_rows(blocked, n - 1), allowMissingColumns=True)
+    blocked = sensor_blocks(series, rows_per_block).withColumn("_halo", F.lit(False))
+    if n > 1:
+        blocked = blocked.unionByName(_halo_rows(blocked.where("_cut"), n - 1), allowMissingColumns=True)
     windowed = blocked.select(
         "*", F.count(F.lit(1)).over(frame).alias("_k"), F.avg("value").over(frame).alias("_m"))
     return windowed.where(~F.col("_halo")).select(
         *columns, F.when(F.col("_k") == n, F.col("_m")).alias("rolling_mean"))
 
 
-def range_block(rows: DataFrame, rows_per_block: int, key: str = "id"):
-    """A column cutting ``rows`` into ranges of the integer SQL expression
-    ``key`` holding about ``rows_per_block`` rows overall (the key is taken to
-    be spread over its range, as a feed sequence or arrival time is), and the
-    number of ranges; ``(None, 0)`` when there are no rows. Costs one small
-    aggregate action."""
-    stats = rows.agg(F.min(F.expr(key)).alias("lo"), F.max(F.expr(key)).alias("hi"),
-                     F.count(F.lit(1)).alias("rows")).first()
-    if not stats or not stats["rows"] or stats["lo"] is None:
-        return None, 0
-    blocks = max(1, math.ceil(stats["rows"] / max(1, rows_per_block)))
-    width = (stats["hi"] - stats["lo"]) // blocks + 1
-    return F.expr(f"({key} - {stats['lo']}) div {width}"), blocks
+def sensor_blocks(rows: DataFrame, rows_per_block: int, key: str = "id") -> DataFrame:
+    """``rows`` with ``_block``, which numbers ranges of the integer SQL
+    expression ``key`` within each sensor, and ``_cut``, true for sensors that
+    have several.
+
+    Only sensors with more than ``rows_per_block`` rows are cut, at quantiles of
+    their own keys, so an outlying key moves no border. Costs one aggregate
+    action, which finds the rows of the largest sensor.
+    """
+    large = (rows.where("sensor_id is not null").groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > rows_per_block))
+    most = large.agg(F.max("_rows")).first()[0] or 0
+    blocks = max(2, math.ceil(most / max(1, rows_per_block)))
+    quantiles = F.percentile_approx(F.expr(key), [i / blocks for i in range(1, blocks)], 100 * blocks)
+    borders = rows.join(large, "sensor_id", "left_semi").groupBy("sensor_id").agg(quantiles.alias("_borders"))
+    passed = F.size(F.filter("_borders", lambda border: border < F.expr(key)))
+    cut = F.col("_borders").isNotNull()
+    return rows.join(borders, "sensor_id", "left").select(
+        *[rows[c] for c in rows.columns], F.when(cut, passed).otherwise(0).alias("_block"), cut.alias("_cut"))
 
 
 def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
@@ -236,29 +239,20 @@ def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -
     These are the places where the latest reading by time and the newest by
     storage order disagree: clocks set back, zone changes, late writes. Rows
     without a sensor id are left out; a row or predecessor without a time is
-    never reported. Like :func:`rolling_mean`, each sensor's history is cut
+    never reported. Like in :func:`rolling_mean`, large sensors are cut
     into id blocks; a block's first row takes its predecessor from the last
-    row of the sensor's previous non-empty block, found by aggregation.
+    row of the sensor's previous block, found by aggregation.
     """
     rows = measurements.where(F.col("sensor_id").isNotNull()).select("id", "sensor_id", "ts")
-    block, blocks = range_block(rows, rows_per_block)
     out = ("sensor_id", "id", "ts", "previous_id", "previous_ts", "seconds_back")
-    if not blocks:
-        return (rows.select("sensor_id", "id", "ts", F.col("id").alias("previous_id"),
-                            F.col("ts").alias("previous_ts"), F.lit(None).cast("double").alias("seconds_back"))
-                .where(F.lit(False)))
-    blocked = rows.withColumn("_block", block)
-    if blocks == 1:
-        blocked = blocked.select("*", F.lit(None).cast("long").alias("_carry_id"),
-                                 F.lit(None).cast("timestamp").alias("_carry_ts"))
-    else:
-        per_sensor = Window.partitionBy("sensor_id").orderBy("_block")
-        carry = (blocked.groupBy("sensor_id", "_block")
-                 .agg(F.max("id").alias("_last_id"), F.max_by("ts", "id").alias("_last_ts"))
-                 .select("sensor_id", "_block",
-                         F.lag("_last_id").over(per_sensor).alias("_carry_id"),
-                         F.lag("_last_ts").over(per_sensor).alias("_carry_ts")))
-        blocked = blocked.join(carry, ["sensor_id", "_block"])
+    blocked = sensor_blocks(rows, rows_per_block)
+    per_sensor = Window.partitionBy("sensor_id").orderBy("_block")
+    carry = (blocked.where("_cut").groupBy("sensor_id", "_block")
+             .agg(F.max("id").alias("_last_id"), F.max_by("ts", "id").alias("_last_ts"))
+             .select("sensor_id", "_block",
+                     F.lag("_last_id").over(per_sensor).alias("_carry_id"),
+                     F.lag("_last_ts").over(per_sensor).alias("_carry_ts")))
+    blocked = blocked.join(carry, ["sensor_id", "_block"], "left")
     in_block = Window.partitionBy("sensor_id", "_block").orderBy("id")
     lagged = blocked.select(
         "sensor_id", "id", "ts", "_carry_id", "_carry_ts",
@@ -277,7 +271,7 @@ def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -
 def _halo_rows(blocked: DataFrame, k: int) -> DataFrame:
     """For every (sensor, block), the ``k`` rows of that sensor just before the block."""
     last_first = Window.partitionBy("sensor_id", "_block").orderBy(F.col("id").desc())
-    tails = (blocked.select("sensor_id", "_block", "id", "value")
+    tails = (blocked.select("sensor_id", "_block", "id", "value").repartition("sensor_id", "_block")
              .withColumn("_r", F.row_number().over(last_first))
              .where(F.col("_r") <= k).drop("_r"))
     # Tail rows in id order per sensor; a block's halo is the k tail rows that

@@ -122,11 +122,14 @@ class Store:
 
         The writes still happen in program order; their results become
         visible together when the block ends, or not at all if it fails.
-        Inside the block, reads see the pending commits.
+        Inside the block, reads see the pending commits, and those that other
+        writers made before it began: a new registry snapshot builds on the
+        newest one, not on the one this store read last.
         """
         if self._pending is not None:
             yield self
             return
+        self.refresh()
         self._pending = []
         try:
             yield self

@@ -289,6 +289,6 @@ def stream_cleanup(spark: SparkSession, tables_dir: str, landing: str,
     t = Tables(spark, tables_dir)
     store = Store(spark, new_store_root(spark, "cleanup-stream"))
     store.write_registry(t.sensors(), "import")
-    store.append_measurements(t.measurements(), "history")
+    store.write_table("activity", retention.last_seen(t.measurements()), "history")
     run_cleanup_stream(store, landing, max_files_per_trigger=max_files_per_trigger)
     return store.sensors()

@@ -83,3 +83,12 @@ def test_late_readings_in_blocks(spark, rows, block, copies):
             want.append((r[1], r[0], r[3], top[0], top[3], (r[3] - top[3]).total_seconds()))
     df = spark.createDataFrame(readings, schemas.READINGS)
     assert_same_rows(spark_rows(ingest.late_readings(df, block)), want)
+
+
+def test_only_large_sensors_are_cut(spark):
+    """A far outlying id moves no border, and small sensors stay whole."""
+    rows = [(i, "busy", 1.0) for i in range(1000)] + [(10 ** 15, "busy", 1.0)] + [(i, "calm", 1.0) for i in range(90)]
+    blocked = reports.sensor_blocks(spark.createDataFrame(rows, "id long, sensor_id string, value double"), 100)
+    sizes = {(r.sensor_id, r._block): r["count"] for r in blocked.groupBy("sensor_id", "_block").count().collect()}
+    assert sizes.pop(("calm", 0)) == 90
+    assert len(sizes) >= 10 and max(sizes.values()) <= 110

@@ -11,6 +11,8 @@ from conftest import assert_same_rows, data_dir, spark_rows
 from feed_model import accepted_readings, load, upsert
 from payload_model import decode, subscribed
 from sensorflow import schemas
+from sensorflow.functions.clock import parse_clock_text
+from sensorflow.functions.payload import finite_decimal
 from sensorflow.operators import ingest as ops
 from sensorflow.plans import collector, control
 from sensorflow.sources.store import REGISTRY, Store, new_store_root
@@ -300,3 +302,23 @@ def test_rerunning_a_cleanup_writes_no_new_registry(spark):
     assert store.registry_versions() == versions == 2
     assert_same_rows(again, first)
     assert len(first) < tables.sensors().count()
+
+
+def test_cleanup_by_another_store_stays(spark):
+    """A collector that has been open for long builds on the newest registry."""
+    root = new_store_root(spark, "shared")
+    collecting, cleaning = Store(spark, root).init(), Store(spark, root)
+    add = lambda store, name: store.write_registry(
+        spark.createDataFrame([(s, "humidity", 1.0, 2.0) for s in name], "sensor_id string, type string, latitude double, longitude double"), f"set-{name}")
+    add(collecting, "ab")
+    collecting.registry()
+    add(cleaning, "a")
+    with collecting.transaction():
+        assert [r.sensor_id for r in collecting.registry().collect()] == ["a"]
+
+
+def test_trailing_line_breaks_are_no_part_of_values(spark):
+    texts = spark.createDataFrame([("12.5\n", "2025-10-02T10:00:00\n"), ("12.5\r\n", "2025-10-02T10:00:00\r\n"),
+                                   (" 12.5 ", "2025-10-02T10:00:00")], "number string, clock string")
+    rows = texts.select(finite_decimal(F.col("number")), parse_clock_text(F.col("clock")).isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(None, False), (None, False), (12.5, True)]

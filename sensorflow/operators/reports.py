@@ -232,6 +232,24 @@ def sensor_blocks(rows: DataFrame, rows_per_block: int, key: str = "id") -> Data
         *[rows[c] for c in rows.columns], F.when(cut, passed).otherwise(0).alias("_block"), cut.alias("_cut"))
 
 
+def with_previous(rows: DataFrame, order: str, rows_per_block: int = 2_000_000, key: str | None = None) -> DataFrame:
+    """``rows`` with ``previous``, the sensor's row just before by ``order`` as a
+    struct (null for its first row), and the ``_block`` of :func:`sensor_blocks`.
+
+    ``key`` is ``order`` as an integer SQL expression where it is none itself. A
+    block's first row takes its predecessor from the last row of the sensor's
+    previous block, found by aggregation.
+    """
+    row = F.struct(*[c for c in rows.columns if c != "sensor_id"])
+    blocked = sensor_blocks(rows, rows_per_block, key or order)
+    per_sensor = Window.partitionBy("sensor_id").orderBy("_block")
+    carry = (blocked.where("_cut").groupBy("sensor_id", "_block").agg(F.max_by(row, order).alias("_last"))
+             .select("sensor_id", "_block", F.lag("_last").over(per_sensor).alias("_carry")))
+    in_block = Window.partitionBy("sensor_id", "_block").orderBy(order)
+    return blocked.join(carry, ["sensor_id", "_block"], "left").select(
+        *rows.columns, "_block", F.coalesce(F.lag(row).over(in_block), F.col("_carry")).alias("previous"))
+
+
 def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
     """Stored readings whose time is earlier than that of the reading stored
     just before them for the same sensor (by id), with how far back in seconds.
@@ -239,33 +257,13 @@ def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -
     These are the places where the latest reading by time and the newest by
     storage order disagree: clocks set back, zone changes, late writes. Rows
     without a sensor id are left out; a row or predecessor without a time is
-    never reported. Like in :func:`rolling_mean`, large sensors are cut
-    into id blocks; a block's first row takes its predecessor from the last
-    row of the sensor's previous block, found by aggregation.
+    never reported.
     """
     rows = measurements.where(F.col("sensor_id").isNotNull()).select("id", "sensor_id", "ts")
-    out = ("sensor_id", "id", "ts", "previous_id", "previous_ts", "seconds_back")
-    blocked = sensor_blocks(rows, rows_per_block)
-    per_sensor = Window.partitionBy("sensor_id").orderBy("_block")
-    carry = (blocked.where("_cut").groupBy("sensor_id", "_block")
-             .agg(F.max("id").alias("_last_id"), F.max_by("ts", "id").alias("_last_ts"))
-             .select("sensor_id", "_block",
-                     F.lag("_last_id").over(per_sensor).alias("_carry_id"),
-                     F.lag("_last_ts").over(per_sensor).alias("_carry_ts")))
-    blocked = blocked.join(carry, ["sensor_id", "_block"], "left")
-    in_block = Window.partitionBy("sensor_id", "_block").orderBy("id")
-    lagged = blocked.select(
-        "sensor_id", "id", "ts", "_carry_id", "_carry_ts",
-        F.lag("id").over(in_block).alias("_prev_id"), F.lag("ts").over(in_block).alias("_prev_ts"))
-    first_in_block = F.col("_prev_id").isNull()
-    previous_id = F.when(first_in_block, F.col("_carry_id")).otherwise(F.col("_prev_id"))
-    previous_ts = F.when(first_in_block, F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
-    return (lagged.select("sensor_id", "id", "ts", previous_id.alias("previous_id"),
-                          previous_ts.alias("previous_ts"))
-            .where(F.col("ts") < F.col("previous_ts"))
-            .withColumn("seconds_back",
-                        (F.unix_micros("previous_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0))
-            .select(*out))
+    seconds = (F.unix_micros("previous.ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return with_previous(rows, "id", rows_per_block).where(F.col("ts") < F.col("previous.ts")).select(
+        "sensor_id", "id", "ts", F.col("previous.id").alias("previous_id"),
+        F.col("previous.ts").alias("previous_ts"), seconds.alias("seconds_back"))
 
 
 def _halo_rows(blocked: DataFrame, k: int) -> DataFrame:

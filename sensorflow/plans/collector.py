@@ -3,8 +3,10 @@ registry current and append the accepted readings as measurements."""
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ingest as ops
+from ..operators import positions
 from ..sources.store import REGISTRY, Store, new_store_root
 from ..sources.tables import Tables
 
@@ -52,6 +54,28 @@ def init_store(spark: SparkSession, root: str) -> Store:
     return Store(spark, root).init()
 
 
+def init_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up a store that has a registry but no measurements table, twice: the
+    rows of each table afterwards."""
+    store = open_store(spark, Tables(spark, tables_dir), "init").init().init()
+    tables = {"sensors": store.sensors(), "measurements": store.measurements()}
+    counts = [table.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n")
+              for name, table in tables.items()]
+    return counts[0].union(counts[1])
+
+
+def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every position that each sensor held, stored or reported by the feed.
+
+    The accepted positions are written first, so that payloads are decoded once.
+    """
+    tables = Tables(spark, tables_dir)
+    store = Store(spark, new_store_root(spark, "positions"))
+    reported = ops.decode_readings(tables.messages()).select("sensor_id", "id", "latitude", "longitude")
+    store.write_table("reported", reported, "feed")
+    return positions.position_history(tables.sensors(), store.read_table("reported", reported.schema))
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the landed feed that were delivered more than once."""
     return ops.duplicate_deliveries(Tables(spark, tables_dir).messages())

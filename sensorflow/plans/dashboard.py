@@ -5,12 +5,13 @@ id that is not registered and one of the wrong type, to show that such picks
 are ignored.
 """
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import irrigation, reports, selection
+from ..operators import irrigation, reports, selection, watering
 from ..sources.store import Store, new_store_root
 from ..sources.tables import Tables
 
@@ -107,32 +108,54 @@ def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.measurement_batch("history")
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, types=None, ids=None,
-                      threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
-    """One refresh of every dashboard panel, written to a fresh store.
+def watering_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sprinkler would have been on, by the automatic rule."""
+    t = Tables(spark, tables_dir)
+    return watering.watering_periods(t.sensors(), t.measurements())
+
+
+def threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long and how often the sprinklers would have watered at each threshold."""
+    t = Tables(spark, tables_dir)
+    return watering.threshold_backtest(t.sensors(), t.measurements())
+
+
+def publish(store: Store, panels: dict[str, DataFrame], key: str) -> DataFrame:
+    """Write every panel to ``store`` under ``key``; one row per panel with its
+    number of rows and the Parquet folder that holds it."""
+    stored = []
+    for name, panel in panels.items():
+        store.write_table(f"panel_{name}", panel, key)
+        stored.append(store.read_table(f"panel_{name}", panel.schema, key).agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(name).alias("panel"), "n",
+                              F.lit(store.location(f"panel_{name}", key)).alias("location")))
+    return reduce(DataFrame.unionByName, stored)
+
 
-    Returns one row per panel with the number of rows it holds.
-    """
+def dashboard_panels(spark: SparkSession, tables_dir: str, root: str | None = None, types=None, ids=None,
+                     threshold: float = irrigation.DEFAULT_THRESHOLD, key: str = "panels") -> DataFrame:
+    """Publish the dashboard's panels in the store at ``root``, by default a new
+    one in the shared folder: ``panel, n, location``."""
     t = Tables(spark, tables_dir)
     sensors, measurements = t.sensors(), t.measurements()
-    series = reports.sensor_series(measurements, sensors, types, ids)
-    panels = {
-        "map_points": reports.map_points(sensors, types),
-        "map_center": reports.map_center(sensors, types, ids),
+    return publish(Store(spark, root or new_store_root(spark, "panels")), {
+        "map": reports.map_points(sensors, types),
         "coordinates": reports.sensor_coordinates(sensors, types, ids),
         "commands": irrigation.irrigation_commands(sensors, measurements, t.requests(), types, threshold),
-        "type_stats": reports.type_stats(sensors, measurements, types),
-        "series": reports.rolling_mean(series),
+        "statistics": reports.type_stats(sensors, measurements, types),
+        "series": reports.rolling_mean(reports.sensor_series(measurements, sensors, types, ids)),
         "raw": reports.filter_measurements(measurements, sensors, types, ids),
-    }
-    store = Store(spark, new_store_root(spark, "refresh"))
-    counts = []
-    for name, panel in panels.items():
-        store.write_table(f"refresh_{name}", panel, "refresh")
-        written = store.read_table(f"refresh_{name}", panel.schema, "refresh")
-        counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                      .select(F.lit(name).alias("panel"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+    }, key)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, types=None,
+                      ids=None) -> DataFrame:
+    """One periodic refresh: all panels and the map's centre, published under a
+    key of their own, so readers of the previous refresh are not disturbed."""
+    root, key = root or new_store_root(spark, "refresh"), uuid.uuid4().hex
+    panels = dashboard_panels(spark, tables_dir, root, types, ids, key=key)
+    center = reports.map_center(Tables(spark, tables_dir).sensors(), types, ids)
+    return panels.unionByName(publish(Store(spark, root), {"map_center": center}, key))
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what each
@@ -240,3 +263,31 @@ ordered AS (
 SELECT sensor_id, id, ts, previous_id, previous_ts,
        (epoch_us(previous_ts) - epoch_us(ts)) / 1e6 AS seconds_back
 FROM ordered WHERE ts < previous_ts"""
+
+COUNTED_READINGS_CTE = f"""{TYPED_HISTORY_CTE},
+counted AS (
+    SELECT sensor_id, ts, arg_max(value, id) AS value FROM typed
+    WHERE ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sensors WHERE type = 'humidity')
+    GROUP BY sensor_id, ts)"""
+
+WATERING_PERIODS_SQL = f"""
+WITH {COUNTED_READINGS_CTE},
+marked AS (
+    SELECT *, value < 30 AS is_on, lead(ts) OVER w AS next_ts,
+           row_number() OVER w - row_number() OVER (PARTITION BY sensor_id, value < 30 ORDER BY ts) AS run
+    FROM counted WINDOW w AS (PARTITION BY sensor_id ORDER BY ts))
+SELECT sensor_id, min(ts) AS started_at,
+       nullif(max(coalesce(next_ts, 'infinity'::TIMESTAMPTZ)), 'infinity'::TIMESTAMPTZ) AS ended_at,
+       count(*)::BIGINT AS n, min(value) AS min_value
+FROM marked WHERE is_on GROUP BY sensor_id, run"""
+
+THRESHOLD_BACKTEST_SQL = f"""
+WITH {COUNTED_READINGS_CTE},
+held AS (
+    SELECT value, lag(value) OVER w AS previous, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS micros
+    FROM counted WINDOW w AS (PARTITION BY sensor_id ORDER BY ts))
+SELECT t.threshold::INTEGER AS threshold,
+       coalesce(sum(h.micros), 0)::DOUBLE / 3600000000 AS on_hours,
+       count(*) FILTER (h.value IS NOT NULL AND (h.previous IS NULL OR h.previous >= t.threshold))::BIGINT AS periods
+FROM range(101) t(threshold) LEFT JOIN held h ON h.value < t.threshold
+GROUP BY t.threshold"""

@@ -163,9 +163,14 @@ class Store:
         return True
 
     def init(self) -> "Store":
-        """Create an empty registry if the store has none; safe to repeat."""
-        if not any(e.table == REGISTRY for e in self.log()):
-            self.write_registry(self.spark.createDataFrame([], schemas.REGISTRY), "init")
+        """Create the registry and the measurements table, empty, where the store
+        has none; safe to repeat."""
+        with self.transaction():
+            tables = {e.table for e in self.log()}
+            if REGISTRY not in tables:
+                self.write_registry(self.spark.createDataFrame([], schemas.REGISTRY), "init")
+            if MEASUREMENTS not in tables:
+                self.append_measurements(self.spark.createDataFrame([], schemas.MEASUREMENTS), "init")
         return self
 
     def registry(self) -> DataFrame:
@@ -281,6 +286,10 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(entries[-1].path)
 
+    def location(self, table: str, key: str) -> str:
+        """The Parquet folder that holds the version of ``table`` under ``key``."""
+        return self._latest(table)[key]
+
     def checkpoint(self, query: str) -> str:
         """Streaming progress folder of ``query``."""
         return f"{self.root}/checkpoints/{query}"

@@ -37,6 +37,8 @@ CASES = {
     "load_measurements": (dashboard.load_measurements, dashboard.LOAD_MEASUREMENTS_SQL),
     "hourly_type_stats": (dashboard.hourly_type_stats, dashboard.HOURLY_TYPE_STATS_SQL),
     "duplicate_deliveries": (collector.duplicate_deliveries, collector.DUPLICATE_DELIVERIES_SQL),
+    "watering_periods": (dashboard.watering_periods, dashboard.WATERING_PERIODS_SQL),
+    "threshold_backtest": (dashboard.threshold_backtest, dashboard.THRESHOLD_BACKTEST_SQL),
 }
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.store import shared_dir
 from .common import BLANKS, lower_ascii, read_table, text_key, with_text
 
 MIN_CHARS = 20
@@ -132,6 +133,7 @@ def drop_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
     """``neg_id, text_key, dropped``: the lines that each document loses.
     Documents that lose none have no row."""
     lines = keyed_lines(docs, min_chars)
+    shared_dir(docs.sparkSession)  # names the checkpoint folder where the session has none
     # A checkpoint keeps the partitions as they are for both passes.
     ordered = lines.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).checkpoint()
     borders = ordered.mapInArrow(_borders, "part int, edge int, h1 long, h2 long, docs long").collect()

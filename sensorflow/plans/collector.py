@@ -21,6 +21,8 @@ def ingest(store: Store, messages: DataFrame, batch_key: str) -> DataFrame:
     replaying a batch changes no table.
     """
     decoded = ops.decode_messages(ops.filter_topic(messages))
+    # Only rejects are stored with their payload.
+    decoded = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with store.transaction():
@@ -46,7 +48,7 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector job over the whole landed feed; returns the appended measurements."""
     tables = Tables(spark, tables_dir)
     store = open_store(spark, tables, "ingest")
-    return ingest(store, tables.messages(), "feed")
+    return ingest(store, tables.messages(decode=True), "feed")
 
 
 def init_store(spark: SparkSession, root: str) -> Store:
@@ -71,7 +73,7 @@ def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     store = Store(spark, new_store_root(spark, "positions"))
-    reported = ops.decode_readings(tables.messages()).select("sensor_id", "id", "latitude", "longitude")
+    reported = ops.decode_readings(tables.messages(decode=True)).select("sensor_id", "id", "latitude", "longitude")
     store.write_table("reported", reported, "feed")
     return positions.position_history(tables.sensors(), store.read_table("reported", reported.schema))
 
@@ -84,7 +86,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moved_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered sensors that the feed reports at another position."""
     tables = Tables(spark, tables_dir)
-    return ops.moved_sensors(tables.sensors(), ops.decode_readings(tables.messages()))
+    return ops.moved_sensors(tables.sensors(), ops.decode_readings(tables.messages(decode=True)))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted feed readings that arrive after a higher-seq reading of their sensor."""
-    return ops.late_readings(ops.decode_readings(Tables(spark, tables_dir).messages()))
+    return ops.late_readings(ops.decode_readings(Tables(spark, tables_dir).messages(decode=True)))
 
 
 def filter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,35 +106,35 @@ def filter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings of the accepted subscribed messages."""
-    return ops.decode_readings(Tables(spark, tables_dir).messages())
+    return ops.decode_readings(Tables(spark, tables_dir).messages(decode=True))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined subscribed messages with their reason."""
-    return ops.rejected_messages(Tables(spark, tables_dir).messages())
+    return ops.rejected_messages(Tables(spark, tables_dir).messages(decode=True))
 
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of quarantined message rows per reason."""
-    return ops.reject_counts(Tables(spark, tables_dir).messages())
+    return ops.reject_counts(Tables(spark, tables_dir).messages(decode=True))
 
 
 def upsert_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry after the whole feed."""
     tables = Tables(spark, tables_dir)
-    return ops.upsert_sensors(tables.sensors(), ops.decode_readings(tables.messages()))
+    return ops.upsert_sensors(tables.sensors(), ops.decode_readings(tables.messages(decode=True)))
 
 
 def new_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensors that the feed registers for the first time."""
     tables = Tables(spark, tables_dir)
-    return ops.new_registrations(tables.sensors(), ops.decode_readings(tables.messages()))
+    return ops.new_registrations(tables.sensors(), ops.decode_readings(tables.messages(decode=True)))
 
 
 def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted readings that disagree with their sensor's registry type."""
     tables = Tables(spark, tables_dir)
-    return ops.type_conflicts(tables.sensors(), ops.decode_readings(tables.messages()))
+    return ops.type_conflicts(tables.sensors(), ops.decode_readings(tables.messages(decode=True)))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

@@ -42,7 +42,7 @@ def auto_commands_after_ingest(spark: SparkSession, tables_dir: str,
     compared with its latest stored reading.
     """
     t = Tables(spark, tables_dir)
-    feed = ingest_ops.decode_readings(t.messages())
+    feed = ingest_ops.decode_readings(t.messages(decode=True))
     summary = feed.groupBy("sensor_id").agg(
         F.max_by(F.struct("ts", "id", "value"), F.struct("ts", "id")).alias("latest"),
         F.min_by("type", "id").alias("first_type"), F.min("id").alias("first_id"),

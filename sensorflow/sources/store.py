@@ -64,6 +64,11 @@ def new_store_root(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sensorflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class StaleRegistry(RuntimeError):
+    """Another writer replaced the registry that a transaction built on. Nothing
+    was committed; run the transaction again."""
+
+
 def _attempt() -> str:
     return uuid.uuid4().hex
 
@@ -124,16 +129,21 @@ class Store:
         visible together when the block ends, or not at all if it fails.
         Inside the block, reads see the pending commits, and those that other
         writers made before it began: a new registry snapshot builds on the
-        newest one, not on the one this store read last.
+        newest one, not on the one this store read last. If another writer
+        commits a registry meanwhile, the block ends in :class:`StaleRegistry`.
         """
         if self._pending is not None:
             yield self
             return
         self.refresh()
+        base = self._latest_registry()
         self._pending = []
         try:
             yield self
             pending, self._pending = self._pending, None
+            self.refresh()
+            if any(table == REGISTRY for table, _, _ in pending) and self._latest_registry() != base:
+                raise StaleRegistry(f"the registry of {self.root} has changed since the transaction began")
             self._append(pending)
         finally:
             self._pending = None
@@ -151,6 +161,10 @@ class Store:
 
     # -- registry -----------------------------------------------------------
 
+    def _latest_registry(self) -> str | None:
+        paths = [e.path for e in self.log() if e.table == REGISTRY]
+        return paths[-1] if paths else None
+
     def write_registry(self, registry: DataFrame, key: str) -> bool:
         """Write a new registry snapshot; False if ``key`` was already committed."""
         if self.committed(REGISTRY, key):
@@ -175,10 +189,10 @@ class Store:
 
     def registry(self) -> DataFrame:
         """The newest complete registry snapshot, with its bookkeeping columns."""
-        entries = [e for e in self.log() if e.table == REGISTRY]
-        if not entries:
+        path = self._latest_registry()
+        if path is None:
             raise RuntimeError(f"store {self.root} has no registry yet")
-        return self.spark.read.schema(schemas.REGISTRY).parquet(entries[-1].path)
+        return self.spark.read.schema(schemas.REGISTRY).parquet(path)
 
     def sensors(self) -> DataFrame:
         """The newest registry as a plain sensors table."""
@@ -192,6 +206,8 @@ class Store:
     def append_measurements(self, measurements: DataFrame, key: str) -> bool:
         """Append one batch of measurements laid out by UTC date of ``ts``.
 
+        Rows are gathered by date first, so that a date gets few files however
+        many tasks made the batch; adaptive execution splits large dates.
         Returns False, and writes nothing, when the batch is already stored.
         """
         if self.committed(MEASUREMENTS, key):
@@ -200,6 +216,7 @@ class Store:
         path = f"{self.root}/measurements/batch={attempt}"
         (measurements.select("id", "sensor_id", "ts", "value")
          .withColumn("date", utc_date(F.col("ts")))
+         .hint("rebalance", "date")
          .sortWithinPartitions("date", "sensor_id", "id")
          .write.partitionBy("date").parquet(path))
         self._commit(MEASUREMENTS, key, attempt)

@@ -83,8 +83,11 @@ class Tables:
     def path(self, name: str) -> str:
         return table_path(self.dir, name)
 
-    def messages(self) -> DataFrame:
-        return spread(read_messages(self.spark, self.path("messages")))
+    def messages(self, decode: bool = False) -> DataFrame:
+        """The landed feed. With ``decode``, a feed of few files is spread over
+        all cores, for jobs that parse its payloads."""
+        messages = read_messages(self.spark, self.path("messages"))
+        return spread(messages) if decode else messages
 
     def sensors(self) -> DataFrame:
         return read_sensors(self.spark, self.path("sensors"))

@@ -47,6 +47,18 @@ def _run(stream: DataFrame, store: Store, name: str, each: Callable, mode: str =
     return query
 
 
+def _computed_once(each: Callable) -> Callable:
+    """``each`` over a stored micro-batch: using it several times then doesn't
+    repeat the streaming aggregation behind it."""
+    def run(batch: DataFrame, batch_id: int):
+        batch.persist()
+        try:
+            each(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _summary_stream(readings: DataFrame, with_values: bool = False) -> DataFrame:
     """Running per-sensor state of the feed, order-free and mergeable: the
     latest reading by (ts, id), the first type and newest position by id and,
@@ -105,7 +117,7 @@ def run_command_stream(store: Store, landing: str, threshold: float = irrigation
         commands = irrigation.commands_from_latest(irrigation.sprinklers(registry), latest, threshold)
         store.write_commands(commands, f"cycle-{batch_id:012d}")
 
-    return _run(_summary_stream(readings), store, "commands", each, "complete", processing_time)
+    return _run(_summary_stream(readings), store, "commands", _computed_once(each), "complete", processing_time)
 
 
 def stream_commands(spark: SparkSession, tables_dir: str, landing: str,
@@ -148,7 +160,7 @@ def run_type_stats_stream(store: Store, landing: str, history: DataFrame,
         stats = reports.type_stats_from_counts(counts, registry)
         store.write_table("type_stats", stats, f"batch-{batch_id:012d}", replace=True)
 
-    return _run(_summary_stream(readings, with_values=True), store, "type-stats", each,
+    return _run(_summary_stream(readings, with_values=True), store, "type-stats", _computed_once(each),
                 "complete", processing_time)
 
 

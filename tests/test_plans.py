@@ -73,6 +73,10 @@ def test_filters_reach_the_scan(spark):
     assert "In(sensor_id" in text
 
 
+def test_reading_the_feed_moves_no_rows(spark):
+    assert "Exchange" not in plan_text(collector.read_messages(spark, data_dir("sf0.01")))
+
+
 def test_columns_are_pruned(spark):
     text = plan_text(retention.last_seen(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<sensor_id:string,timestamp:string>" in text

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, spark_rows
 from sensorflow.operators import ingest as ops
 from sensorflow.operators import irrigation, reports
-from sensorflow.plans import collector
 from sensorflow.sources.store import Store, new_store_root
 from sensorflow.sources.tables import Tables
 from sensorflow.streaming import queries
@@ -65,6 +64,28 @@ def test_ingest_stream_equals_batch_across_restart_and_replay(spark, feed):
                      spark_rows(readings.select("id", "sensor_id", "ts", "value")))
 
 
+def test_command_and_type_streams_go_on_after_a_restart(spark, feed):
+    tables, messages, readings = feed
+    noon = F.lit("2025-11-01 12:00:00").cast("timestamp")
+    landing = land(spark, messages.where(F.col("received_at") < noon), 2)
+    store = Store(spark, new_store_root(spark, "t-restart"))
+    store.write_registry(tables.sensors(), "import")
+    queries.run_command_stream(store, landing, processing_time=None)
+    queries.run_type_stats_stream(store, landing, tables.measurements())
+
+    land(spark, messages.where(F.col("received_at") >= noon), 1, landing)
+    store = Store(spark, store.root)
+    queries.run_command_stream(store, landing, processing_time=None)
+    queries.run_type_stats_stream(store, landing, tables.measurements())
+
+    registry = ops.upsert_sensors(tables.sensors(), readings)
+    fresh = readings.select("id", "sensor_id", "ts", "value")
+    assert_same_rows(spark_rows(store.commands(store.last_cycle(), queries.STREAM_COMMANDS)),
+                     spark_rows(irrigation.auto_commands(registry, fresh)))
+    assert_same_rows(spark_rows(store.read_table("type_stats", queries.TYPE_STATS)),
+                     spark_rows(reports.type_stats(registry, tables.measurements().unionByName(fresh))))
+
+
 def test_command_stream_equals_batch(spark, feed):
     tables, messages, readings = feed
     landing = land(spark, messages, 3)
@@ -92,13 +113,13 @@ def test_rolling_stream_equals_batch_with_late_rows(spark, feed):
 
 
 def test_cleanup_stream_keeps_only_recent_sensors(spark, feed):
-    tables, messages, _ = feed
+    _, messages, readings = feed
     landing = land(spark, messages, 2)
     final = queries.stream_cleanup(spark, data_dir("sf0.001"), landing)
-    clock = messages.agg(F.max("received_at")).first()[0]
-    assert final.count() > 0
-    assert final.count() <= collector.upsert_sensors(spark, data_dir("sf0.001")).count()
-    assert clock is not None
+    last = {r.sensor_id: r.ts for r in readings.groupBy("sensor_id").agg(F.max("ts").alias("ts")).collect()}
+    clock = max(last.values())
+    assert {r.sensor_id for r in final.collect()} == {
+        sensor for sensor, ts in last.items() if int((clock - ts).total_seconds()) <= 1800}
 
 
 def _payload(sensor, kind, value):

@@ -27,8 +27,6 @@ from .shingles import mixed, shingle_sets
 
 BINS, BANDS, ROWS = 256, 36, 6
 DOCS_AT_ONCE = 500
-# Smaller sets can't be alike without being equal.
-SMALLEST_ALIKE = 6
 FEATURES = ("row long, doc_id long, text_key long, n_shingles long, set1 long, set2 long, "
             "sketch array<long>, bands array<long>")
 
@@ -40,22 +38,25 @@ def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
                                     mask=pa.array(~present))
 
 
-def _features(batches):
+def _features(percent: int):
     """Set size, set fingerprint, sketch and band keys of each text."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-            part = batch.slice(at, DOCS_AT_ONCE)
-            sets = list(shingle_sets(part.column(3)))
-            sums = np.array([[mixed(h).sum(dtype=np.uint64), mixed(h ^ np.uint64(7)).sum(dtype=np.uint64)]
-                             for h in sets], np.uint64).view(np.int64)
-            sizes = np.array([len(h) for h in sets])
-            large = sizes >= SMALLEST_ALIKE
-            values = signatures([h for h, is_large in zip(sets, large, strict=True) if is_large], BINS)
-            sketch = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:3], pa.array(sizes), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                 _lists(sketch, large), _lists(band_keys(values[:, :BANDS * ROWS], ROWS), large)],
-                names=["row", "doc_id", "text_key", "n_shingles", "set1", "set2", "sketch", "bands"])
+    def stream(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(at, DOCS_AT_ONCE)
+                sets = list(shingle_sets(part.column(3)))
+                sums = np.array([[mixed(h).sum(dtype=np.uint64), mixed(h ^ np.uint64(7)).sum(dtype=np.uint64)]
+                                 for h in sets], np.uint64).view(np.int64)
+                sizes = np.array([len(h) for h in sets])
+                # The closest other set has one shingle more; smaller sets are alike only if equal.
+                large = 100 * sizes >= percent * (sizes + 1)
+                values = signatures([h for h, is_large in zip(sets, large, strict=True) if is_large], BINS)
+                sketch = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(sizes), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
+                     _lists(sketch, large), _lists(band_keys(values[:, :BANDS * ROWS], ROWS), large)],
+                    names=["row", "doc_id", "text_key", "n_shingles", "set1", "set2", "sketch", "bands"])
+    return stream
 
 
 def _confirm(percent: int):
@@ -80,8 +81,10 @@ def _similar(percent: int):
     apart = sum(F.bit_count(F.col("h.sketch")[i].bitwiseXOR(F.col("m.sketch")[i])) for i in range(BINS // 64))
     share = percent / 100
     # Bits differ with half the distance as their chance; five deviations more are let through.
+    # In a small set many bins copy one shingle, so their bits differ together and deviate more.
     chance = (1 - share) / 2
-    return sizes & (apart <= BINS * chance + 5 * (BINS * chance * (1 - chance)) ** 0.5)
+    variance = BINS * chance * (1 - chance) * (1 + BINS / F.least("h.n", "m.n"))
+    return sizes & (apart <= BINS * chance + 5 * F.sqrt(variance))
 
 
 def _pairs(members: DataFrame, hubs_per_bucket: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -136,7 +139,7 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     is true for one row of it."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        text_key(F.col("text")).alias("text_key"), "text")
-    features = written(rows.mapInArrow(_features, FEATURES), "features")
+    features = written(rows.mapInArrow(_features(percent), FEATURES), "features")
     linked = link_classes(docs, features, percent)
     classes = (features.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("row").alias("node"))
                .join(linked, "node", "left").select("set1", "set2", F.coalesce("root", "node").alias("root")))

@@ -69,6 +69,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent, words", [(80, 8), (80, 9), (85, 10)])
+def test_short_texts_that_differ_by_a_word_are_linked(spark, percent, words):
+    pairs = [" ".join(f"w{i}x{k}" for k in range(words)) for i in range(300)]
+    docs = spark.createDataFrame([(2 * i + more, text + " end" * more) for i, text in enumerate(pairs)
+                                  for more in (0, 1)], "doc_id long, text string")
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in neardup.groups(docs, percent).collect())
+
+
 def test_line_dedup_equals_plain_version(docs, rows):
     key = lambda line: low(line.strip(" \t\n\x0b\f\r"))
     holders = defaultdict(set)

@@ -107,17 +107,17 @@ def _page(value: str | None):
     return int(number) if number.lstrip("-").isdigit() else None
 
 
-def parse_record(data, at: int = 0) -> tuple[dict, int]:
+def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record whose version line is at ``at``, checked, and where it ends."""
-    head_end = bytes(data[at:at + READ_BYTES]).find(b"\r\n\r\n")
-    if bytes(data[at:at + len(VERSION)]) != VERSION or head_end < 0:
+    head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if head_end < 0:
         raise ValueError("no record header")
-    fields = _fields(bytes(data[at:at + head_end]))
-    start = at + head_end + 4
+    fields = _fields(data[at:head_end])
+    start = head_end + 4
     end = start + int(fields["content-length"])
-    if bytes(data[end:end + 4]) != b"\r\n\r\n":
+    if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    http, _, payload = bytes(data[start:end]).partition(b"\r\n\r\n")
+    http, _, payload = data[start:end].partition(b"\r\n\r\n")
     size, digest = int(_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha256:")
     revisit = fields["warc-type"] == "revisit"
     if not revisit and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
@@ -140,7 +140,7 @@ def salvage(data: bytes):
                     row, inner = parse_record(content, inner)
                     rows.append(row)
             else:
-                row, end = parse_record(view, at)
+                row, end = parse_record(data, at)
                 rows = [row]
         except (ValueError, KeyError, zlib.error):
             gap = at if gap is None else gap

@@ -1,6 +1,7 @@
 """The training-data operators against plain Python versions, on small rows
 made up for these tests: nulls, blanks, ties, repeated rows and odd columns."""
 
+import gzip
 import hashlib
 import random
 import re
@@ -178,6 +179,16 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert found[0]["status"] == "gap" and sum(r["status"] == "record" for r in found) == 4
 
 
+def made_up_record(page_id, url="http://a.example/", payload=b"made up"):
+    return warc.record(page_id, url, payload, len(payload), hashlib.sha256(payload).hexdigest(), None)
+
+
+def test_pages_with_very_long_urls_are_read():
+    url = "http://a.example/" + "x" * 200_000
+    for data in (made_up_record(1, url), gzip.compress(made_up_record(1, url))):
+        assert [(r["status"], r.get("url")) for r in warc.salvage(data)] == [("record", url)]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     entries = spark.createDataFrame(
         [("ads", "Bad.example", True, "2025-01-10"), ("ads", "bad.example", False, "2025-02-10"), ("ads", None, True, None)],

@@ -7,12 +7,14 @@ that refer to it and hold no payload. Small payloads are always responses.
 Reading: a member or record that fails its checks (compression, header, length,
 digest) doesn't end the file. The reader looks for the next place where a valid
 member or a version line begins, goes on from there, and reports the bytes
-between as a gap.
+between as a gap. The same goes for the records inside a member: of a damaged
+one, those before the damage that pass their own checks are read.
 
 Defined cases: a null payload is an empty one; pages that repeat an id and a
 payload are all responses; a null id is written as an empty id and read as null.
 """
 
+import contextlib
 import gzip
 import hashlib
 import uuid
@@ -86,15 +88,22 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
      .option("maxRecordsPerFile", BLOCKS_PER_FILE).text(folder))
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``at``, and where it ends."""
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, bool]:
+    """Content of the gzip member at ``at``, where it ends, and whether it is
+    whole. Of a damaged member, the content before the damage."""
     member, parts = zlib.decompressobj(31), []
-    while not member.eof:
-        if at >= len(data):
-            raise ValueError("member cut short")
-        parts.append(member.decompress(data[at:at + READ_BYTES]))
-        at = min(at + READ_BYTES, len(data))
-    return b"".join(parts), at - len(member.unused_data)
+    while not member.eof and at < len(data):
+        before, piece, k = member.copy(), data[at:at + READ_BYTES], 0
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            # A failed call returns nothing: byte by byte, only the damaged place is lost.
+            with contextlib.suppress(zlib.error):
+                for k in range(len(piece)):
+                    parts.append(before.decompress(piece[k:k + 1]))
+            return b"".join(parts), at + k, False
+        at += len(piece)
+    return b"".join(parts), at - len(member.unused_data), member.eof
 
 
 def _fields(head: bytes) -> dict:
@@ -127,35 +136,62 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
             "payload_bytes": size, "payload_digest": digest}, end + 4
 
 
+def _member_rows(content: bytes):
+    """Each valid record and each gap of a member's content, in order."""
+    at, in_gap = 0, False
+    while 0 <= at < len(content):
+        try:
+            row, at = parse_record(content, at)
+        except (ValueError, KeyError):
+            if not in_gap:
+                yield {"status": "gap"}
+            in_gap, at = True, content.find(VERSION, at + 1)
+            continue
+        in_gap = False
+        yield {"status": "record", **row}
+
+
 def salvage(data: bytes):
-    """Yields each valid record and each gap of ``data``, in order."""
+    """Yields each valid record and each gap of ``data``, in order. Those inside a
+    member have the offset and length of the member."""
     view, at, gap = memoryview(data), 0, None
+    saved, saved_to = [], 0
     while at < len(data):
+        whole = True
         try:
             if data.startswith(MEMBER, at):
-                content, end = _inflate(view, at)
-                rows = []
-                inner = 0
-                while inner < len(content):
-                    row, inner = parse_record(content, inner)
-                    rows.append(row)
+                content, end, whole = _inflate(view, at)
+                rows = list(_member_rows(content))
+                if not any(r["status"] == "record" for r in rows) and (rows or not whole):
+                    raise ValueError("no valid record")
             else:
                 row, end = parse_record(data, at)
-                rows = [row]
-        except (ValueError, KeyError, zlib.error):
+                rows = [{"status": "record", **row}]
+                # A damaged member can hold records uncompressed, which were read with it.
+                if at < saved_to and rows[0] in saved:
+                    raise ValueError("known record")
+        except (ValueError, KeyError):
             gap = at if gap is None else gap
-            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0]
-            at = min(places, default=len(data))
+            at = _next_place(data, at)
             continue
+        if not whole:
+            saved, saved_to, end = rows, end, _next_place(data, at)
+            if rows[-1]["status"] == "record":
+                rows = [*rows, {"status": "gap"}]
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "status": "gap"}
             gap = None
-        yield from ({"offset": at, "length": end - at, "status": "record", **row} for row in rows)
+        yield from ({"offset": at, "length": end - at, **row} for row in rows)
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "status": "gap"}
 
 
+def _next_place(data: bytes, at: int) -> int:
+    """Where the next member or record after ``at`` may begin."""
+    return min((p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0), default=len(data))
+
+
 def _read(batches):
     schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("status", pa.string()),
                         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),

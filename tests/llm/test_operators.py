@@ -189,6 +189,20 @@ def test_pages_with_very_long_urls_are_read():
         assert [(r["status"], r.get("url")) for r in warc.salvage(data)] == [("record", url)]
 
 
+def test_records_around_damage_inside_a_member_are_read():
+    # Bytes damaged on purpose.
+    found = lambda data: [r.get("page_id", "gap") for r in warc.salvage(data)]
+    bad = made_up_record(2).replace(b"made up", b"changed")
+    last = gzip.compress(made_up_record(9))
+    assert found(gzip.compress(made_up_record(1) + bad + made_up_record(3)) + last) == [1, "gap", 3, 9]
+    noise = lambda i: random.Random(i).randbytes(3000).hex().encode()
+    for level in (0, 6):
+        member = gzip.compress(b"".join(made_up_record(i, payload=noise(i)) for i in (1, 2)), level)
+        assert found(member[:-900] + last)[:2] == [1, "gap"] and found(member[:-900] + last)[-1] == 9
+        assert found(member[:-900])[:2] == [1, "gap"]
+        assert found(member[:-8] + bytes(8) + last).count(1) == 1
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     entries = spark.createDataFrame(
         [("ads", "Bad.example", True, "2025-01-10"), ("ads", "bad.example", False, "2025-02-10"), ("ads", None, True, None)],

@@ -27,10 +27,19 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·"
 HUNG_MARKS = "!!|[#*$%&]{2,}"
 SENTENCE_END = r"[.!?…。！？]"
+# Patterns of whole words. What prose also says ("a sign in the window") counts
+# only as it stands in notices and menus.
 STOCK_PHRASES = (
-    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie",
-    "javascript", "lorem ipsum", "click here", "sign in", "log in", "subscribe to", "skip to content",
+    "all rights reserved", "privacy policy", "terms of use", "terms of service", "lorem ipsum", "click here",
+    "skip to content", "(we|site|website|page|app) (also )?uses? cookies", "use of cookies",
+    "(accept|allow|reject|decline|manage|enable)( all| our)? cookies",
+    "cookies? (policy|notice|settings|preferences|consent)",
+    "(enable|activate|allow|requires?|turn on) javascript",
+    "javascript (is|must be|needs to be|has to be|seems to be) (currently )?(enabled|disabled|required|turned o(n|ff))",
+    r"^[^\p{L}\p{N}]*(sign|log) in", "please (sign|log) in", "(sign|log) in to (your|view|continue|comment|post|read)",
+    r"^[^\p{L}\p{N}]*subscribe to", "subscribe to (our|the newsletter)",
 )
+STOCK_PHRASE = rf"(?<![\p{{L}}\p{{N}}])({'|'.join(STOCK_PHRASES)})(?![\p{{L}}\p{{N}}])"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -84,7 +93,7 @@ def line_fails(line: Column, words: Column) -> Column:
     navigation = _let(_count(line, f"[{SEPARATORS}]"), lambda n: (n >= 3) & (n * 4 >= words))
     no_sentence = (words >= 20) & ~line.rlike(SENTENCE_END)
     hung_with_marks = _let(_count(line, HUNG_MARKS), lambda n: (n >= 3) & (n * 3 >= words))
-    stock = (words <= 25) & F.lower(line).rlike("|".join(STOCK_PHRASES))
+    stock = (words <= 25) & F.lower(line).rlike(STOCK_PHRASE)
     return (words > 0) & (navigation | no_sentence | hung_with_marks | stock)
 
 

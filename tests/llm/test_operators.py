@@ -121,7 +121,11 @@ def test_quality_measures_equal_plain_version(docs, rows):
 
 @pytest.mark.parametrize("line, fails", [
     ("Home | News | Sport | About us | Contact", True), ("BUY!! THIS!! NOW!! OR!! NEVER!!", True),
-    ("We use cookies to improve this site.", True), ("A plain sentence about rain.", False), ("", False)])
+    ("We use cookies to improve this site.", True), ("A plain sentence about rain.", False), ("", False),
+    ("Log in", True), ("» Sign in or register", True), ("Please enable JavaScript to go on.", True),
+    ("Accept all cookies", True), ("The blog in question has a new design in blue.", False),
+    ("There was a sign in the window and a log in the fire.", False), ("She baked a cookie for everyone.", False),
+    ("He learned JavaScript at school.", False)])
 def test_line_rules(spark, line, fails):
     row = spark.createDataFrame([(line,)], "text string").select(
         quality.line_fails(F.col("text"), F.size(quality.text_words(F.col("text")))).alias("fails")).first()

@@ -71,14 +71,13 @@ class WaveletMatrix:
 
 
 def borders(text: str) -> np.ndarray:
-    """For each character the border that it is: the end of a line, a blank after a
-    sentence, the last blank after a word, or none (0)."""
+    """For each character the border that it is: the end of a line, the last blank
+    after a sentence or after another word, or none (0)."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    characters = _CHARACTER[codes]
-    blank = characters == BLANK
+    characters = np.pad(_CHARACTER[codes], 1)
+    turns = np.flatnonzero(np.diff(characters == BLANK))  # where runs of blanks begin and end, in turn
     kinds = np.zeros(len(codes), np.uint8)
-    kinds[:-1][blank[:-1] & ~blank[1:]] = WORD
-    kinds[1:][blank[1:] & (characters[:-1] == STOP)] = SENTENCE
+    kinds[turns[1::2] - 1] = np.where(characters[turns[::2]] == STOP, SENTENCE, WORD)
     kinds[codes == 10] = LINE
     return kinds
 

@@ -135,7 +135,8 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(sizes, "lang").where(place * F.col("n") < texts_per_language).select("lang", "text")
+    # One row per language, like the model itself: texts stay where they are.
+    chosen = known.join(F.broadcast(sizes), "lang").where(place * F.col("n") < texts_per_language).select("lang", "text")
     counted = chosen.mapInArrow(_count, "lang string, texts long, buckets array<int>, counts array<long>")
     # One pass gives both: bucket -1 counts texts.
     pairs = F.arrays_zip(F.concat(F.array(F.lit(-1)), "buckets").alias("bucket"),

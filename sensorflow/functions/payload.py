@@ -90,6 +90,11 @@ def parse_payload(payload: Column) -> Column:
     )
 
 
+def json_text(token: Column) -> Column:
+    """Text of a field; the parser puts quotes around numbers such as ``NaN``."""
+    return F.regexp_replace(token, r'^"(NaN|[+-]?INF|[+-]?Infinity)"\z', "$1")
+
+
 def decode_parsed(parsed: Column) -> Column:
     """Typed fields and the rejection reason of a parsed payload.
 
@@ -117,8 +122,8 @@ def decode_parsed(parsed: Column) -> Column:
         .when(bad_number, F.lit(BAD_NUMBER))
     )
     return F.struct(
-        j["sensor_id"].alias("sensor_id"),
-        j["type"].alias("type"),
+        json_text(j["sensor_id"]).alias("sensor_id"),
+        json_text(j["type"]).alias("type"),
         numbers["value"].alias("value"),
         numbers["latitude"].alias("latitude"),
         numbers["longitude"].alias("longitude"),

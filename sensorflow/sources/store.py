@@ -22,7 +22,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -79,30 +79,46 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries = None
+        self._entries, self._current, self._read_until = [], False, None
         self._pending = None
 
     # -- commit log ---------------------------------------------------------
 
     def refresh(self) -> None:
-        """Forget the cached log, to see commits made by other writers."""
-        self._entries = None
+        """Look at the log again before it is next used, for commits made by other
+        writers."""
+        self._current = False
 
     def log(self) -> list:
         """Committed entries, oldest first, then those pending in an open
-        :meth:`transaction` (cached; see :meth:`refresh`)."""
-        if self._entries is None:
-            try:
-                rows = self.spark.read.schema(LOG).parquet(f"{self.root}/log").collect()
-            except AnalysisException:
-                rows = []
-            self._entries = sorted(rows, key=lambda r: (r.seq, r.committed_at, r.path))
+        :meth:`transaction` (cached; see :meth:`refresh`). Only log files written
+        since the last look are read."""
+        if not self._current:
+            known = {e.path for e in self._entries}
+            new = [r for r in self._new_log_rows() if r.path not in known]
+            self._entries = sorted(self._entries + new, key=lambda r: (r.seq, r.committed_at, r.path))
+            self._current = True
         if not self._pending:
             return self._entries
         top = self._entries[-1].seq if self._entries else -1
         return self._entries + [Row(seq=top + 1 + i, table=t, key=k, path=p, committed_at=None)
                                 for i, (t, k, p) in enumerate(self._pending)]
 
+    def _new_log_rows(self) -> list:
+        reader = self.spark.read.schema(LOG)
+        if self._read_until:
+            # Files of that second may have come after the last look.
+            since = self._read_until - timedelta(seconds=2)
+            reader = reader.option("timeZone", "UTC").option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
+        written = F.unix_seconds("_metadata.file_modification_time").alias("written")
+        try:
+            rows = reader.parquet(f"{self.root}/log").select("*", written).collect()
+        except AnalysisException:
+            return []
+        if rows:
+            self._read_until = datetime.fromtimestamp(max(r.written for r in rows), timezone.utc)
+        return rows
+
     def _commit(self, table: str, key: str, path: str) -> None:
         if self._pending is not None:
             self._pending.append((table, key, path))
@@ -303,6 +319,11 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(entries[-1].path)
 
+    def read_versions(self, table: str, schema: T.StructType) -> DataFrame:
+        """The newest version of ``table`` under each key, together."""
+        paths = list(self._latest(table).values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def location(self, table: str, key: str) -> str:
         """The Parquet folder that holds the version of ``table`` under ``key``."""
         return self._latest(table)[key]

@@ -13,7 +13,7 @@ from ..operators import ingest as ingest_ops
 from ..operators import irrigation, reports, retention
 from ..plans.collector import ingest
 from ..plans.retention import TTL
-from ..sources.store import Store, new_store_root
+from ..sources.store import StaleRegistry, Store, new_store_root
 from ..sources.tables import Tables, stream_messages
 
 STREAM_COMMANDS = T.StructType([
@@ -31,13 +31,16 @@ ROLLING = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType()),
     T.StructField("rolling_mean", T.DoubleType()), T.StructField("version", T.LongType()),
 ])
+ATTEMPTS = 5  # of a micro-batch that meets other writers
 ACTIVITY = T.StructType([
     T.StructField("sensor_id", T.StringType()), T.StructField("last_seen", T.TimestampType()),
 ])
 
 
-def _run(stream: DataFrame, store: Store, name: str, each: Callable, mode: str = "append",
-         processing_time: str | None = None):
+def run_stream(stream: DataFrame, store: Store, name: str, each: Callable, mode: str = "append",
+               processing_time: str | None = None):
+    """Start ``stream`` with its progress kept in ``store``. Without a processing
+    time it takes what has landed so far, and ends."""
     writer = (stream.writeStream.outputMode(mode).foreachBatch(each)
               .option("checkpointLocation", store.checkpoint(name)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -79,16 +82,26 @@ def _summary_stream(readings: DataFrame, with_values: bool = False) -> DataFrame
 
 def run_ingest_stream(store: Store, landing: str, max_files_per_trigger: int = 1,
                       processing_time: str | None = None, after_batch: Callable | None = None):
-    """The collector as a stream: every micro-batch is one :func:`ingest` call."""
+    """The collector as a stream: every micro-batch is one :func:`ingest` call.
+
+    A micro-batch whose registry was replaced meanwhile, by a cleanup for
+    instance, is taken again on top of the new one.
+    """
     feed = stream_messages(store.spark, landing, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int):
-        with store.transaction():
-            ingest(store, batch, f"stream-{batch_id}")
-            if after_batch:
-                after_batch(store, batch, batch_id)
+        for attempt in range(1, ATTEMPTS + 1):
+            try:
+                with store.transaction():
+                    ingest(store, batch, f"stream-{batch_id}")
+                    if after_batch:
+                        after_batch(store, batch, batch_id)
+                return
+            except StaleRegistry:
+                if attempt == ATTEMPTS:
+                    raise
 
-    return _run(feed, store, "ingest", each, processing_time=processing_time)
+    return run_stream(feed, store, "ingest", each, processing_time=processing_time)
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str, landing: str,
@@ -117,7 +130,7 @@ def run_command_stream(store: Store, landing: str, threshold: float = irrigation
         commands = irrigation.commands_from_latest(irrigation.sprinklers(registry), latest, threshold)
         store.write_commands(commands, f"cycle-{batch_id:012d}")
 
-    return _run(_summary_stream(readings), store, "commands", _computed_once(each), "complete", processing_time)
+    return run_stream(_summary_stream(readings), store, "commands", _computed_once(each), "complete", processing_time)
 
 
 def stream_commands(spark: SparkSession, tables_dir: str, landing: str,
@@ -160,7 +173,7 @@ def run_type_stats_stream(store: Store, landing: str, history: DataFrame,
         stats = reports.type_stats_from_counts(counts, registry)
         store.write_table("type_stats", stats, f"batch-{batch_id:012d}", replace=True)
 
-    return _run(_summary_stream(readings, with_values=True), store, "type-stats", _computed_once(each),
+    return run_stream(_summary_stream(readings, with_values=True), store, "type-stats", _computed_once(each),
                 "complete", processing_time)
 
 
@@ -239,16 +252,13 @@ def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_tri
         kept = tails.join(dirty.select("sensor_id"), "sensor_id", "left_anti")
         store.write_table("rolling_tails", kept.unionByName(_last_rows(context, n - 1)), key)
 
-    return _run(stream_messages(store.spark, landing, max_files_per_trigger), store, "rolling",
+    return run_stream(stream_messages(store.spark, landing, max_files_per_trigger), store, "rolling",
                 each, processing_time=processing_time)
 
 
 def rolling_result(store: Store) -> DataFrame:
     """Current rolling means: each row from the newest version that holds it."""
-    paths = [e.path for e in store.log() if e.table == "rolling"]
-    if not paths:
-        return store.spark.createDataFrame([], ROLLING).drop("version")
-    versions = store.spark.read.schema(ROLLING).parquet(*paths)
+    versions = store.read_versions("rolling", ROLLING)
     newest = Window.partitionBy("sensor_id", "id")
     return (versions.withColumn("_v", F.max("version").over(newest))
             .where(F.col("version") == F.col("_v")).drop("_v", "version"))

@@ -9,20 +9,26 @@ counts. A missing value opens no valve.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .irrigation import DEFAULT_THRESHOLD, sprinklers
-from .reports import with_previous
+from ..functions.topics import valve_topic
+from .irrigation import DEFAULT_THRESHOLD, OFF, ON, decide, sprinklers
+from .reports import sensor_blocks, with_previous
 
 HIGHEST_SETTING = 100
 ROWS_PER_BLOCK = 2_000_000
 
 
-def counted_readings(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The readings that decide over a valve: ``sensor_id, ts, value``."""
+def one_per_moment(measurements: DataFrame) -> DataFrame:
+    """Readings with a time; of a sensor's readings at the same time, that with
+    the highest id: ``sensor_id, ts, value``."""
     return (measurements.where(F.col("ts").isNotNull())
-            .join(sprinklers(sensors).select("sensor_id"), "sensor_id", "left_semi")
             .groupBy("sensor_id", "ts").agg(F.max_by("value", "id").alias("value")))
 
 
+def counted_readings(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The readings that decide over a valve: ``sensor_id, ts, value``."""
+    return one_per_moment(measurements.join(sprinklers(sensors).select("sensor_id"), "sensor_id", "left_semi"))
+
+
 def watering_periods(sensors: DataFrame, measurements: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                      rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each unbroken run of readings below the threshold: ``sensor_id,
@@ -84,3 +90,62 @@ def threshold_backtest(sensors: DataFrame, measurements: DataFrame,
             .select(F.explode(F.sequence("setting", F.lit(HIGHEST_SETTING))).alias("threshold"), "micros", "periods")
             .groupBy("threshold").agg((F.sum("micros") / 3_600_000_000.0).alias("on_hours"),
                                       F.sum("periods").alias("periods")))
+
+
+def hysteresis_commands(sensors: DataFrame, measurements: DataFrame, on_below: float = DEFAULT_THRESHOLD,
+                        off_from: float = DEFAULT_THRESHOLD + 5, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Commands that don't flutter around one threshold: ``sensor_id, topic,
+    command, switched_at, switches``.
+
+    A sprinkler goes on below ``on_below`` and off from ``off_from``; readings
+    between leave it as it is. It starts off. Each reading that asks for a state
+    is compared with the last one that did, in its own block of time or, for a
+    block's first, in the sensor's earlier blocks.
+    """
+    if off_from < on_below:
+        raise ValueError("off_from must not lie below on_below")
+    wanted = F.when(F.col("value") < on_below, True).when(F.col("value") >= off_from, False)
+    rows = sensor_blocks(counted_readings(sensors, measurements), rows_per_block, "unix_micros(ts)").select(
+        "sensor_id", "_block", "ts", wanted.alias("wanted"))
+    last_wanted = F.max_by("wanted", F.when(F.col("wanted").isNotNull(), F.col("ts")))
+    earlier = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("sensor_id", "_block").agg(last_wanted.alias("wanted")).select(
+        "sensor_id", "_block", F.last("wanted", ignorenulls=True).over(earlier).alias("carried"))
+    before = (Window.partitionBy("sensor_id", "_block").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1))
+    state = F.coalesce(F.last("wanted", ignorenulls=True).over(before), F.col("carried"), F.lit(False))
+    switched = F.coalesce(F.col("wanted") != F.col("state"), F.lit(False))
+    return (rows.join(carried, ["sensor_id", "_block"]).withColumn("state", state).withColumn("switched", switched)
+            .groupBy("sensor_id").agg(
+                F.when(last_wanted, ON).otherwise(OFF).alias("command"),
+                F.max(F.when(F.col("switched"), F.col("ts"))).alias("switched_at"),
+                F.count_if("switched").alias("switches"))
+            .select("sensor_id", valve_topic(F.col("sensor_id")).alias("topic"), "command", "switched_at", "switches"))
+
+
+def request_context(requests: DataFrame, readings: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Each request with the reading in force when it was made, and what the
+    automatic rule would have done: ``reading_id, reading_ts, value, auto_command``
+    are null where the sensor had no reading yet.
+
+    Requests take their place among the sensor's readings in time order. Large
+    sensors are cut into blocks of time; the newest reading of the earlier blocks
+    is carried over.
+    """
+    asked = requests.select("sensor_id", F.col("requested_at").alias("ts"), F.struct(
+        "request_id", "sensor_id", "requested_at", "command").alias("request"))
+    known = (readings.where("ts is not null").join(requests.select("sensor_id"), "sensor_id", "left_semi")
+             .select("sensor_id", "ts", F.struct("ts", "id", "value").alias("reading")))
+    rows = sensor_blocks(known.unionByName(asked, allowMissingColumns=True), rows_per_block, "unix_micros(ts)")
+    earlier = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("sensor_id", "_block").agg(F.max("reading").alias("newest")).select(
+        "sensor_id", "_block", F.max("newest").over(earlier).alias("carried"))
+    # Readings at the very moment of the request count.
+    so_far = (Window.partitionBy("sensor_id", "_block").orderBy("ts")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    in_force = F.greatest(F.max("reading").over(so_far), F.col("carried"))
+    return (rows.join(carried, ["sensor_id", "_block"]).withColumn("in_force", in_force)
+            .where("request is not null").select(
+                "request.*", F.col("in_force.id").alias("reading_id"), F.col("in_force.ts").alias("reading_ts"),
+                "in_force.value", F.when(F.col("in_force").isNotNull(), decide(F.col("in_force.value"), threshold))
+                .alias("auto_command")))

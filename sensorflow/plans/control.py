@@ -1,14 +1,20 @@
 """Irrigation control: automatic and manual valve commands, one cycle at a time."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.topics import valve_topic
 from ..operators import ingest as ingest_ops
-from ..operators import irrigation, reports
+from ..operators import forecast, irrigation, neighbours, reports, watering
+from ..operators import retention as retention_ops
 from ..sources.store import Store, new_store_root
 from ..sources.tables import Tables
+from .retention import REPORT_AS_OF, TTL
+
+FORECAST_DAY = datetime(2025, 10, 31, tzinfo=timezone.utc)
 
 
 def sprinklers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +99,45 @@ def irrigation_cycle(spark: SparkSession, tables_dir: str,
     return control_cycle(store, t.measurements(), t.requests(), "cycle-0", threshold, t.sensors())
 
 
+def humidity_forecast(spark: SparkSession, tables_dir: str, day: datetime = FORECAST_DAY) -> DataFrame:
+    """Each sprinkler's humidity for every hour of ``day``, to plan its watering."""
+    t = Tables(spark, tables_dir)
+    return forecast.humidity_forecast(t.sensors(), t.measurements(), day)
+
+
+def hysteresis_commands(spark: SparkSession, tables_dir: str, on_below: float = 30.0,
+                        off_from: float = 35.0) -> DataFrame:
+    """Commands with separate thresholds for on and off, and how often each valve
+    would have switched over the stored history."""
+    t = Tables(spark, tables_dir)
+    return watering.hysteresis_commands(t.sensors(), t.measurements(), on_below, off_from)
+
+
+def request_context(spark: SparkSession, tables_dir: str,
+                    threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
+    """Each valid request with the humidity reading in force at that moment, from
+    the stored history and the feed.
+
+    The feed's readings are written first, so that payloads are decoded once.
+    """
+    t = Tables(spark, tables_dir)
+    store = Store(spark, new_store_root(spark, "requests"))
+    requests = irrigation.manual_commands(t.sensors(), t.requests())
+    store.append_measurements(ingest_ops.decode_readings(t.messages(decode=True)), "feed")
+    return watering.request_context(requests, t.measurements().unionByName(store.measurements()), threshold)
+
+
+def nearest_reporting_sensor(spark: SparkSession, tables_dir: str, as_of: datetime = REPORT_AS_OF, ttl=TTL,
+                             threshold: float = irrigation.DEFAULT_THRESHOLD) -> DataFrame:
+    """Commands for sprinklers whose sensor is silent or stale, from the nearest
+    sensor that still reports."""
+    t = Tables(spark, tables_dir)
+    sensors, measurements = t.sensors(), t.measurements()
+    return neighbours.nearest_reporting_sensor(
+        sensors, retention_ops.sensor_status(irrigation.sprinklers(sensors), measurements, as_of, ttl),
+        reports.latest_readings(measurements), threshold)
+
+
 # Reference SQL (DuckDB, over views named after the tables) stating what the
 # controller returns; the tests compare the jobs with it.
 _LATEST_CTE = """typed AS (
@@ -147,3 +192,35 @@ WHERE s.type = 'humidity' AND (m.command IS NOT NULL OR a.command IS NOT NULL)""
 
 # A cycle writes exactly its effective commands.
 IRRIGATION_CYCLE_SQL = EFFECTIVE_COMMANDS_SQL
+
+HYSTERESIS_COMMANDS_SQL = f"""
+WITH {_LATEST_CTE},
+counted AS (
+    SELECT sensor_id, ts, arg_max(value, id) AS value FROM typed
+    WHERE ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sensors WHERE type = 'humidity') GROUP BY ALL),
+wishes AS (
+    SELECT *, CASE WHEN value < 30 THEN 1 WHEN value >= 35 THEN 0 END AS wish FROM counted),
+states AS (
+    SELECT *, coalesce(last_value(wish IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS was,
+           coalesce(last_value(wish IGNORE NULLS) OVER (w ROWS UNBOUNDED PRECEDING), 0) AS now
+    FROM wishes WINDOW w AS (PARTITION BY sensor_id ORDER BY ts))
+SELECT sensor_id, 'arrosage/commande/' || sensor_id AS topic,
+       CASE WHEN arg_max(now, ts) = 1 THEN 'ON' ELSE 'OFF' END AS command,
+       max(ts) FILTER (was <> now) AS switched_at, count(*) FILTER (was <> now)::BIGINT AS switches
+FROM states GROUP BY sensor_id"""
+
+NEAREST_REPORTING_SENSOR_SQL = f"""
+WITH {_LATEST_CTE},
+valves AS (
+    SELECT s.sensor_id, radians(latitude) AS lat, radians(longitude) AS lon,
+           coalesce(max(epoch_us(t.ts)) // 1000000 >= epoch_us(TIMESTAMPTZ '2025-11-01 00:30:00+00') // 1000000
+                    OR (count(t.id) > 0 AND max(t.ts) IS NULL), false) AS reports
+    FROM sensors s LEFT JOIN typed t USING (sensor_id)
+    WHERE type = 'humidity' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL),
+pairs AS (
+    SELECT q.sensor_id, r.sensor_id AS nearest_id, 2 * 6371000 * asin(sqrt(least(1,
+           sin((r.lat - q.lat) / 2) ** 2 + cos(q.lat) * cos(r.lat) * sin((r.lon - q.lon) / 2) ** 2))) AS distance_m
+    FROM valves q, valves r WHERE NOT q.reports AND r.reports)
+SELECT p.sensor_id, nearest_id, distance_m, value, CASE WHEN value < 30 THEN 'ON' ELSE 'OFF' END AS command
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY distance_m, nearest_id) AS place FROM pairs) p
+JOIN latest l ON l.sensor_id = nearest_id WHERE place = 1"""

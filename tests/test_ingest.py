@@ -77,6 +77,15 @@ def test_payload_cases(spark):
         assert decode(payload)[1] == reason, payload
 
 
+def test_ids_that_are_numbers_keep_their_text(spark):
+    body = '{"sensor_id":%s,"type":%s,"value":1,"latitude":48,"longitude":2}'
+    tokens = ["NaN", "-Infinity", "7", '"NaN"', '"a"']
+    df = spark.createDataFrame([(i, None, "wokwi/sensor/x", (body % (t, t)).encode()) for i, t in enumerate(tokens)],
+                               "seq long, received_at timestamp, topic string, payload binary")
+    got = [(r.sensor_id, r.type) for r in ops.decode_readings(df).orderBy("id").collect()]
+    assert got == [(t.strip('"'),) * 2 for t in tokens]
+
+
 def test_accepted_values_keep_text_exactly(spark):
     df = _messages_df(spark, [("wokwi/sensor", PAYLOAD_CASES[5][0]), ("wokwi/sensor/x/debug", PAYLOAD_CASES[9][0])])
     rows = sorted(ops.decode_readings(df).collect(), key=lambda r: r.id)

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, spark_rows, sql_rows
-from sensorflow.plans import collector, control, dashboard, retention
+from sensorflow.plans import collector, control, dashboard, history, retention
 
 CASES = {
     "sprinklers": (control.sprinklers, control.SPRINKLERS_SQL),
@@ -39,6 +39,10 @@ CASES = {
     "duplicate_deliveries": (collector.duplicate_deliveries, collector.DUPLICATE_DELIVERIES_SQL),
     "watering_periods": (dashboard.watering_periods, dashboard.WATERING_PERIODS_SQL),
     "threshold_backtest": (dashboard.threshold_backtest, dashboard.THRESHOLD_BACKTEST_SQL),
+    "hysteresis_commands": (control.hysteresis_commands, control.HYSTERESIS_COMMANDS_SQL),
+    "nearest_reporting_sensor": (control.nearest_reporting_sensor, control.NEAREST_REPORTING_SENSOR_SQL),
+    "time_weighted_hours": (history.time_weighted_hours, history.TIME_WEIGHTED_HOURS_SQL),
+    "chart_series": (history.chart_series, history.CHART_SERIES_SQL),
 }
 
 

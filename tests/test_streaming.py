@@ -64,6 +64,27 @@ def test_ingest_stream_equals_batch_across_restart_and_replay(spark, feed):
                      spark_rows(readings.select("id", "sensor_id", "ts", "value")))
 
 
+def test_collector_goes_on_when_a_cleanup_comes_between(spark, feed):
+    tables, messages, readings = feed
+    landing = land(spark, messages, 1)
+    store = Store(spark, new_store_root(spark, "t-two-writers"))
+    store.write_registry(tables.sensors(), "import")
+    quiet = tables.sensors().join(readings, "sensor_id", "left_anti").first().sensor_id
+    calls = []
+
+    def cleanup_once(_store, _batch, _batch_id):
+        calls.append(1)
+        if len(calls) == 1:
+            other = Store(spark, store.root)
+            other.write_registry(other.registry().where(F.col("sensor_id") != quiet), "cleanup:other")
+
+    queries.run_ingest_stream(store, landing, after_batch=cleanup_once)
+    assert len(calls) == 2
+    want = ops.upsert_sensors(tables.sensors(), readings).where(F.col("sensor_id") != quiet)
+    assert_same_rows(spark_rows(store.sensors()), spark_rows(want))
+    assert store.measurements().count() == readings.count()
+
+
 def test_command_and_type_streams_go_on_after_a_restart(spark, feed):
     tables, messages, readings = feed
     noon = F.lit("2025-11-01 12:00:00").cast("timestamp")

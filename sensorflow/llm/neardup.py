@@ -31,6 +31,21 @@ FEATURES = ("row long, doc_id long, text_key long, n_shingles long, set1 long, s
             "sketch array<long>, bands array<long>")
 
 
+def packed(bits: np.ndarray) -> np.ndarray:
+    """A matrix of zeros and ones, 64 of them to a number."""
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.uint64)
+
+
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether an odd number of its hashes falls into each of ``BINS``
+    parts. Two sets differ in no more places than they have shingles apart."""
+    if not sets:
+        return np.zeros((0, BINS), np.int64)
+    part = (mixed(np.concatenate(sets)) % np.uint64(BINS)).astype(np.int64)
+    part += np.repeat(np.arange(len(sets)) * BINS, [len(s) for s in sets])
+    return np.bincount(part, minlength=len(sets) * BINS).reshape(-1, BINS) & 1
+
+
 def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
     """Rows of a matrix as lists, null where a document has none."""
     ends = np.concatenate([[0], np.cumsum(present)]) * rows.shape[1]
@@ -51,7 +66,8 @@ def _features(percent: int):
                 # The closest other set has one shingle more; smaller sets are alike only if equal.
                 large = 100 * sizes >= percent * (sizes + 1)
                 values = signatures([h for h, is_large in zip(sets, large, strict=True) if is_large], BINS)
-                sketch = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
+                sketch = np.concatenate([packed(values & np.uint64(1)), packed(parities(
+                    [h for h, is_large in zip(sets, large, strict=True) if is_large]))], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:3], pa.array(sizes), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
                      _lists(sketch, large), _lists(band_keys(values[:, :BANDS * ROWS], ROWS), large)],
@@ -78,13 +94,16 @@ def _confirm(percent: int):
 def _similar(percent: int):
     """Whether sizes and sketches allow hub ``h`` and member ``m`` to be alike."""
     sizes = F.least("h.n", "m.n") * 100 >= F.greatest("h.n", "m.n") * percent
-    apart = sum(F.bit_count(F.col("h.sketch")[i].bitwiseXOR(F.col("m.sketch")[i])) for i in range(BINS // 64))
+    half = BINS // 64
+    differing = [F.bit_count(F.col("h.sketch")[i].bitwiseXOR(F.col("m.sketch")[i])) for i in range(2 * half)]
+    # Alike sets have few shingles apart, and so few odd parts: this loses no pair, and tells small sets well.
+    close = sum(differing[half:]) * (100 + percent) <= (F.col("h.n") + F.col("m.n")) * (100 - percent)
     share = percent / 100
-    # Bits differ with half the distance as their chance; five deviations more are let through.
-    # In a small set many bins copy one shingle, so their bits differ together and deviate more.
+    # In large sets signature bits tell more. They differ with half the distance as their chance; five
+    # deviations more are let through, which grow where many bins copy one shingle and differ together.
     chance = (1 - share) / 2
     variance = BINS * chance * (1 - chance) * (1 + BINS / F.least("h.n", "m.n"))
-    return sizes & (apart <= BINS * chance + 5 * F.sqrt(variance))
+    return sizes & close & (sum(differing[:half]) <= BINS * chance + 5 * F.sqrt(variance))
 
 
 def _pairs(members: DataFrame, hubs_per_bucket: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -104,10 +123,10 @@ def link_classes(docs: DataFrame, features: DataFrame, percent: int) -> DataFram
     row of ``features``."""
     first = features.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("row").alias("row"))
     nodes = features.where("bands is not null").join(first.select("row"), "row", "left_semi")
-    keyed = nodes.select(F.explode("bands").alias("key"), F.col("row").alias("node"),
-                         F.col("n_shingles").alias("n"), "sketch")
-    shared = (nodes.select(F.explode("bands").alias("key")).groupBy("key").count().where("count > 1").select("key"))
-    members = written(keyed.join(shared, "key").withColumn("root", F.col("node")), "buckets")
+    keyed = nodes.select(F.explode("bands").alias("key"), F.col("row").alias("node"))
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    sketches = nodes.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "sketch")
+    members = written(keyed.join(shared, "key").join(sketches, "node").withColumn("root", F.col("node")), "buckets")
 
     same = F.col("f.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("f.text_key") == text_key(F.col("d.text")))
     wanted = features.join(members.select(F.col("node").alias("row")).distinct(), "row").select(

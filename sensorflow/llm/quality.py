@@ -27,8 +27,8 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·"
 HUNG_MARKS = "!!|[#*$%&]{2,}"
 SENTENCE_END = r"[.!?…。！？]"
-# Patterns of whole words. What prose also says ("a sign in the window") counts
-# only as it stands in notices and menus.
+# Patterns of whole words, in English, German, French and Spanish. What prose also
+# says ("a sign in the window") counts only as it stands in notices and menus.
 STOCK_PHRASES = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "lorem ipsum", "click here",
     "skip to content", "(we|site|website|page|app) (also )?uses? cookies", "use of cookies",
@@ -38,6 +38,16 @@ STOCK_PHRASES = (
     "javascript (is|must be|needs to be|has to be|seems to be) (currently )?(enabled|disabled|required|turned o(n|ff))",
     r"^[^\p{L}\p{N}]*(sign|log) in", "please (sign|log) in", "(sign|log) in to (your|view|continue|comment|post|read)",
     r"^[^\p{L}\p{N}]*subscribe to", "subscribe to (our|the newsletter)",
+    "alle rechte vorbehalten", "datenschutzerklärung", "allgemeine geschäftsbedingungen", "hier klicken",
+    "zum inhalt springen", "(verwendet|verwenden|nutzt|nutzen) cookies", "(alle )?cookies (akzeptieren|ablehnen|zulassen)",
+    "cookie-(einstellungen|richtlinie|hinweis)", "javascript (aktivieren|ist deaktiviert)", "newsletter abonnieren",
+    "tous droits réservés", "politique de confidentialité", "mentions légales", "conditions (générales )?d['’]utilisation",
+    "cliquez ici", "aller au contenu", "(utilise|utilisons|utilisation) des cookies",
+    "(accepter|refuser|gérer)( tous)?( les)? cookies", "(activer|activez) javascript", "abonnez-vous à (notre|la newsletter)",
+    "todos los derechos reservados", "política de (privacidad|cookies)", "aviso legal", "(términos|condiciones) de uso",
+    "haga clic aquí", "(ir|saltar) al contenido", "(utiliza|utilizamos|usa|usamos|uso de) cookies",
+    "(aceptar|rechazar|configurar)( todas)?( las)? cookies", "(activar|active) javascript",
+    "suscríbete a (nuestro|nuestra|la newsletter)",
 )
 STOCK_PHRASE = rf"(?<![\p{{L}}\p{{N}}])({'|'.join(STOCK_PHRASES)})(?![\p{{L}}\p{{N}}])"
 
@@ -130,7 +140,10 @@ def judge(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: int
 
 def clean(docs: DataFrame, **limits) -> DataFrame:
     """Documents that pass, without their failing lines, in their own columns."""
-    judged = judge(docs.select(F.struct("*").alias("doc"), "text"), **limits).where("quality.kept")
+    judged = judge(docs.select(F.struct("*").alias("doc"), "text"), **limits)
+    # Through a generator, which no filter passes: otherwise the verdict would be computed for the
+    # filter, and the lines once more for the text.
+    judged = judged.select("doc", F.inline(F.array(F.struct("quality")))).where("quality.kept")
     left = F.transform(F.filter("quality.lines", lambda x: ~x["fails"]), lambda x: x["line"])
     return with_text(judged, F.array_join(left, "\n"))
 

@@ -93,18 +93,22 @@ def total_words(sources: DataFrame) -> Column:
 
 
 def draw(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, in the order of finish times: rows of ``docs``, each as
-    often as the mix takes it. Parts of a document are rounded to whole ones."""
+    """The mix itself: rows of ``docs``, each as often as the mix takes it, in the
+    order of their finish times. A document's next copy finishes one round of its
+    source later, so every stretch of the mix holds the sources in their target
+    shares. Parts of a document are rounded to whole ones."""
     copies = F.round(F.max(F.col("taken") / F.col("size"))).cast("int")
     plan = (mix(docs, **options).where("taken > 0")
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"))
-            .agg(copies.alias("_copies"), F.min("finish").alias("_finish")).where("_copies > 0"))
+            .agg(copies.alias("_copies"), F.min("finish").alias("_first"),
+                 F.max(F.col("source_size") / F.col("target")).alias("_round")).where("_copies > 0"))
     rows = docs.select(F.struct("*").alias("doc"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("doc.text")) == F.col("_key"))
             & F.col("doc.source").eqNullSafe(F.col("_source")))
     return (rows.join(plan, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .repartitionByRange("_copy", "_finish").sortWithinPartitions("_copy", "_finish")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+            .withColumn("_finish", F.col("_first") + F.col("_copy") * F.col("_round"))
+            .repartitionByRange("_finish").sortWithinPartitions("_finish")
             .select("doc.*"))
 
 

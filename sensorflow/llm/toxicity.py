@@ -1,7 +1,8 @@
 """Toxic documents by a learned lexicon that also finds misspelled terms.
 
-1. The lexicon: words that labelled toxic texts use and others don't, counted
-   over all labelled rows, each distinct text once.
+1. The lexicon: words that labelled toxic texts use and others don't. It is
+   learned from about ``max_labelled`` labelled documents, chosen by hash where
+   there are more, each distinct text once. A rare word counts like a frequent one.
 2. The terms form a trie. A Levenshtein automaton of each word of a document
    walks it, which finds the terms within one edit without trying them all.
 3. A window of words around each hit tells quotation from abuse: quotation marks
@@ -11,7 +12,8 @@
 
 Only the text is an input of a score. Defined cases: null and empty texts have
 no hits and score like other texts without any; without labels every score is 0;
-rows with repeated ids are scored one by one.
+rows with repeated ids are scored one by one; of several labels of a document the
+toxic one counts.
 """
 
 import re
@@ -24,15 +26,21 @@ from pyspark.sql import types as T
 
 from .common import read_table, text_key, written
 
-MAX_TERMS = 2000
-MIN_TEXTS, MIN_TEXT_SHARE, MIN_PRECISION = 3, 0.005, 0.9
+#: Bounds what is learned from, and with it the lexicon that every executor holds.
+MAX_LABELLED = 50_000
+MIN_TEXTS, MIN_PRECISION = 3, 0.9
 MIN_FUZZY_LENGTH = 6
 WINDOW_WORDS = 4
 CACHED_WORDS = 500_000
 WORD = re.compile(r"[^\W_]+")
 NOT_WORD = r"[^\p{L}\p{N}]+"
 QUOTES = re.compile("[\"“”„«»]")
-MENTION = {"said", "says", "wrote", "called", "quote", "quoted", "word", "term", "slur", "reported", "claimed"}
+# Words that report what somebody said, in English, German, French and Spanish.
+MENTION = {
+    "said", "says", "wrote", "called", "quote", "quoted", "word", "term", "slur", "reported", "claimed",
+    "sagte", "schrieb", "nannte", "zitat", "zitierte", "wort", "begriff", "schimpfwort", "berichtete", "behauptete",
+    "écrit", "appelé", "citation", "cité", "mot", "terme", "insulte", "rapporté", "affirmé",
+    "dijo", "escribió", "llamó", "cita", "citó", "palabra", "término", "insulto", "informó", "afirmó"}
 HITS = T.StructType([T.StructField(n, T.IntegerType()) for n in ("exact", "misspelled", "quoted")])
 
 
@@ -126,17 +134,16 @@ class Lexicon:
         return tuple(counts)
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """The words that tell toxic texts, at most ``max_terms``, from ``text, toxic``."""
-    texts = labelled.groupBy(text_key(F.col("text")).alias("key")).agg(
-        F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    toxic = texts.where("toxic = 1").count()
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("word")
-    counted = texts.select("toxic", words).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    chosen = (counted.where((F.col("toxic") >= max(MIN_TEXTS, MIN_TEXT_SHARE * toxic)) & (F.length("word") > 2)
-                            & (F.col("toxic") >= MIN_PRECISION * F.col("all")))
-              .orderBy(F.desc("toxic"), "word").limit(max_terms))
-    return [r.word for r in chosen.collect()]
+def learn_terms(labelled: DataFrame) -> list[str]:
+    """The words that tell toxic texts, from ``text, toxic``."""
+    words = F.array_distinct(F.split(F.lower("text"), NOT_WORD))
+    texts = labelled.where("text is not null").groupBy(text_key(F.col("text")).alias("key")).agg(
+        F.first(words).alias("words"), F.max("toxic").alias("toxic"))
+    counted = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    chosen = counted.where((F.col("toxic") >= MIN_TEXTS) & (F.length("word") > 2)
+                           & (F.col("toxic") >= MIN_PRECISION * F.col("all")))
+    return sorted(r.word for r in chosen.select("word").collect())
 
 
 def count_hits(lexicon):
@@ -148,17 +155,28 @@ def count_hits(lexicon):
     return hits
 
 
-def score(docs: DataFrame, labels: DataFrame, training) -> DataFrame:
+def known_labels(labels: DataFrame, training, max_labelled: int) -> DataFrame:
+    """``doc_id, toxic`` of the labelled documents to learn from, about
+    ``max_labelled`` at most."""
+    known = (labels.where(training & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return known.where(place * known.count() < max_labelled)
+
+
+def score(docs: DataFrame, labels: DataFrame, training, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``doc_id, score`` and the hits of every document. ``labels`` has ``doc_id,
     toxic``; only rows where the column ``training`` is true are learned from."""
-    known = labels.where(training & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    terms = learn_terms(docs.select("doc_id", "text").where(training).join(known, "doc_id"))
+    known = F.broadcast(known_labels(labels, training, max_labelled))
+    terms = learn_terms(docs.select("doc_id", "text").join(known, "doc_id"))
     hits = count_hits(docs.sparkSession.sparkContext.broadcast(Lexicon(terms)))
     found = written(docs.select("doc_id", hits("text").alias("hits")), "hits")
     kind = [F.least(f"hits.{f.name}", F.lit(3)).alias(f.name) for f in HITS]
     found = found.select("doc_id", *kind)
     names = [f.name for f in HITS]
-    rates = found.join(known, "doc_id").groupBy(*names).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    # One row per kind of hits: 64 at most.
+    rates = F.broadcast(found.join(known, "doc_id").groupBy(*names).agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("all")))
     # Combinations that no labelled text has: as likely as the hits suggest.
     guess = F.least(F.lit(0.9), F.col("exact") * 0.5 + F.col("misspelled") * 0.3 + F.col("quoted") * 0.1)
     share = (F.coalesce("toxic", F.lit(0)) + guess) / (F.coalesce("all", F.lit(0)) + 1)

@@ -13,11 +13,13 @@ Every token counts once, so a document's sections add up to its length in
 tokens. A line break belongs to the section before it.
 
 Defined cases: a null or empty text is one empty section without tokens; rows
-with repeated ids are counted one by one.
+with repeated ids are counted one by one; texts may be of any length, and so may
+runs of white space in them.
 """
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +33,8 @@ from .common import read_table
 
 # How the byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern sees it, in runs too long to search.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 RULES = ("start", "end", "most")
 SECTIONS = T.ArrayType(T.StructType([
     T.StructField("start_char", T.LongType()), T.StructField("n_chars", T.LongType()),
@@ -46,10 +50,25 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of ``text``.
+
+    The pattern can't search very long runs of white space. It would make one
+    piece of all of a run but its last character, or of all of it at the end of
+    the text, so such pieces are cut out here and merged on their own.
+    """
+    tokens, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += [encoding.encode_to_numpy(text[at:run.start()]), encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[at:])]).astype(np.int64)
+
+
 def token_ends(text: str, ranks: bytes) -> np.ndarray:
     """Where each token of ``text`` ends, in bytes."""
     encoding, lengths = _encoding(ranks)
-    return np.cumsum(lengths[encoding.encode_to_numpy(text)])
+    return np.cumsum(lengths[encode(encoding, text)])
 
 
 def allocate(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:

@@ -23,7 +23,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation, and
-    plans that use the table several times compute it once.
+    plans that use the table several times compute it once. The folder stays, for
+    results that are read later; the caller may delete ``llm/`` in the shared folder
+    once no result is in use.
     """
     path = f"{shared_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -7,14 +7,16 @@ signature agrees with the window's in several places. Items that agree in at
 least one are checked exactly: an item is contained when ``share`` of its
 five-word shingles occur in the document.
 
-Items are searched in blocks of bounded total length; only one block's index is
-sent to the executors at a time, and documents are never shuffled.
+Items are searched in blocks of bounded total length. Only one block is in memory
+at a time: its index is released once its results are written. Documents are never
+shuffled.
 
 Defined cases: items of fewer than five words, empty and null items match
 nothing; null and empty documents contain nothing; repeated items each match.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import read_table
+from .common import read_table, written
 from .minhash import signatures
 from .shingles import SHINGLE_WORDS, shingles, text_blocks
 
@@ -104,30 +106,38 @@ def _search(index, share: float):
     return search
 
 
-def contained_items(items: DataFrame, share: float = SHARE, block_chars: int = BLOCK_CHARS) -> list:
-    """One column function per block of ``items`` (``item_id, text``)."""
-    spark = items.sparkSession
+def contained_items(items: DataFrame, share: float = SHARE, block_chars: int = BLOCK_CHARS) -> Iterator[tuple]:
+    """For each block of ``items`` (``item_id, text``), a column function that finds
+    them and whether the block is the last. Taking the next block releases the index
+    of the one before, whose results must be written by then."""
+    context = items.sparkSession.sparkContext
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [_search(spark.sparkContext.broadcast(ItemIndex(
-        items.where(part == b).select(F.col("item_id").cast("long").alias("item_id"), "text").collect())), share)
-        for b in range(blocks)]
+    for block in range(blocks):
+        rows = items.where(part == block).select(F.col("item_id").cast("long").alias("item_id"), "text").collect()
+        index = context.broadcast(ItemIndex(rows))
+        yield _search(index, share), block == blocks - 1
+        if block < blocks - 1:
+            index.destroy()
 
 
-def contamination(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, share: float = SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """A row per document and item it contains, with the shingles they share."""
     text: Column = F.coalesce(F.col("text"), F.lit(""))
     found = None
-    for search in contained_items(items, share):
-        part = (docs.select("doc_id", F.explode(search(text)).alias("m")).select("doc_id", "m.*"))
+    for search, last in contained_items(items, share, block_chars):
+        part = docs.select("doc_id", F.explode(search(text)).alias("m")).select("doc_id", "m.*")
+        part = part if last else written(part, "leaks")
         found = part if found is None else found.union(part)
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
+def remove_contaminated(docs: DataFrame, items: DataFrame, share: float = SHARE,
+                        block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` without the documents that contain an item."""
-    for search in contained_items(items, share):
+    for search, last in contained_items(items, share, block_chars):
         docs = docs.where(F.size(search(F.coalesce(F.col("text"), F.lit("")))) == 0)
+        docs = docs if last else written(docs, "clean")
     return docs
 
 

@@ -8,17 +8,21 @@ Reading: a member or record that fails its checks (compression, header, length,
 digest) doesn't end the file. The reader looks for the next place where a valid
 member or a version line begins, goes on from there, and reports the bytes
 between as a gap. The same goes for the records inside a member: of a damaged
-one, those before the damage that pass their own checks are read.
+one, those before the damage that pass their own checks are read. Archives of other
+tools are read too: any record type, digests in SHA-1 or missing, HTTP headers
+without a length. A file is read whole, so it must fit into a task's memory.
 
 Defined cases: a null payload is an empty one; pages that repeat an id and a
 payload are all responses; a null id is written as an empty id and read as null.
 """
 
+import base64
 import contextlib
 import gzip
 import hashlib
 import uuid
 import zlib
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +39,18 @@ MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 # A gzip member without content: it ends each block of members, and readers skip it.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORD_ID = "urn:page:"
-RECORDS = ("file string, offset long, length long, status string, page_id long, url string, record_type string, "
+RECORDS = ("file string, offset long, length long, status string, record_id string, page_id long, url string, record_type string, "
            "refers_to long, payload_bytes long, payload_digest string")
 
 
-def record(page_id, url, payload: bytes, size: int, digest: str, first_id) -> bytes:
-    """One WARC record; ``first_id`` makes it a revisit of that page."""
+def record(page_id, url, payload: bytes, size: int, digest: str, first_id, dated: str) -> bytes:
+    """One WARC record of the time ``dated``; ``first_id`` makes it a revisit of that page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload if first_id is None else b"")
     name = lambda i: f"<{RECORD_ID}{'' if i is None else i}>"
     target = "".join((url or "").split())
     lines = ["WARC/1.1", f"WARC-Type: {'response' if first_id is None else 'revisit'}",
-             f"WARC-Record-ID: {name(page_id)}", f"WARC-Target-URI: {target}",
+             f"WARC-Record-ID: {name(page_id)}", f"WARC-Date: {dated}", f"WARC-Target-URI: {target}",
              "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha256:{digest}"]
     if first_id is not None:
         lines += [f"WARC-Refers-To: {name(first_id)}",
@@ -55,23 +59,27 @@ def record(page_id, url, payload: bytes, size: int, digest: str, first_id) -> by
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _blocks(batches):
+def _blocks(dated: str):
     """Packs records, each compressed on its own, into blocks of bounded size."""
-    members, size = [], 0
-    for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            page_id, url, payload, length, digest, first_id = (v.as_py() for v in row)
-            members.append(gzip.compress(record(page_id, url, payload, length, digest, first_id), 6, mtime=0))
-            size += len(members[-1])
-            if size >= BLOCK_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], names=["block"])
-                members, size = [], 0
-    if members:
-        yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], names=["block"])
-
-
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Writes ``pages`` (``page_id, url, html``) as WARC files into ``folder``."""
+    def pack(batches):
+        members, size = [], 0
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                members.append(gzip.compress(record(*(v.as_py() for v in row), dated), 6, mtime=0))
+                size += len(members[-1])
+                if size >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], names=["block"])
+                    members, size = [], 0
+        if members:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], names=["block"])
+    return pack
+
+
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES,
+                   dated: datetime | None = None) -> None:
+    """Writes ``pages`` (``page_id, url, html``) as WARC files into ``folder``, with
+    ``dated`` (now, if missing) as the time of capture."""
+    stamp = (dated or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digested = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
@@ -82,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     (digested.join(firsts, "digest", "left")
      .select("page_id", "url", F.when(revisited.isNull(), F.col("payload")).alias("payload"), "size", "digest",
              revisited.cast("long").alias("first_id"))
-     .mapInArrow(_blocks, "block binary").select(F.col("block").cast("string"))
+     .mapInArrow(_blocks(stamp), "block binary").select(F.col("block").cast("string"))
      # Blocks are bytes: the text writer puts them into the file as they are.
      .write.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
      .option("maxRecordsPerFile", BLOCKS_PER_FILE).text(folder))
@@ -116,23 +124,46 @@ def _page(value: str | None):
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _agrees(content: bytes, digest: str | None) -> bool:
+    """Whether ``content`` has the digest of a header: ``algorithm:value``, in hex or
+    base 32. A missing digest, or one of an unknown algorithm, rules nothing out."""
+    algorithm, _, value = (digest or "").partition(":")
+    if algorithm.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(algorithm.lower(), content).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
 def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record whose version line is at ``at``, checked, and where it ends."""
     head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
     if head_end < 0:
         raise ValueError("no record header")
     fields = _fields(data[at:head_end])
-    start = head_end + 4
-    end = start + int(fields["content-length"])
-    if data[end:end + 4] != b"\r\n\r\n":
+    start, length = head_end + 4, int(fields["content-length"])
+    end = start + length
+    if length < 0 or data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    http, _, payload = data[start:end].partition(b"\r\n\r\n")
-    size, digest = int(_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha256:")
-    revisit = fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError("wrong payload")
-    return {"page_id": _page(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"),
-            "record_type": fields["warc-type"], "refers_to": _page(fields.get("warc-refers-to")),
+    payload, http, kind = data[start:end], {}, fields["warc-type"]
+    if not _agrees(payload, fields.get("warc-block-digest")):
+        raise ValueError("wrong block")
+    if fields.get("content-type", "").startswith("application/http"):
+        head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(head)
+    digest, size = fields.get("warc-payload-digest"), http.get("content-length", "")
+    if kind == "revisit":
+        size, digest = int(size) if size.isdigit() else None, digest and digest.removeprefix("sha256:")
+    else:
+        # Digests of chunked payloads are taken before or after joining the chunks.
+        if "transfer-encoding" not in http and not _agrees(payload, digest):
+            raise ValueError("wrong payload")
+        if digest is None and size.isdigit() and int(size) != len(payload) and "warc-truncated" not in fields \
+                and kind == "response":
+            raise ValueError("payload cut short")
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    record_id = fields.get("warc-record-id")
+    return {"record_id": record_id, "page_id": _page(record_id), "url": fields.get("warc-target-uri"),
+            "record_type": kind, "refers_to": _page(fields.get("warc-refers-to")),
             "payload_bytes": size, "payload_digest": digest}, end + 4
 
 
@@ -194,7 +225,7 @@ def _next_place(data: bytes, at: int) -> int:
 
 def _read(batches):
     schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("status", pa.string()),
-                        ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
     for batch in batches:
         for path, content in zip(*batch.columns, strict=True):

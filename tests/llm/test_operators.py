@@ -184,7 +184,8 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
 
 
 def made_up_record(page_id, url="http://a.example/", payload=b"made up"):
-    return warc.record(page_id, url, payload, len(payload), hashlib.sha256(payload).hexdigest(), None)
+    return warc.record(page_id, url, payload, len(payload), hashlib.sha256(payload).hexdigest(), None,
+                       "2025-01-01T00:00:00Z")
 
 
 def test_pages_with_very_long_urls_are_read():

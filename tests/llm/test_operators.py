@@ -99,12 +99,13 @@ def test_repeated_bytes_equal_all_strings(docs, rows):
         gone = [any(own[k] in seen for k in range(max(0, p - 49), min(p, len(own) - 1) + 1)) for p in range(len(data))]
         want[i] = hashlib.sha256(bytes(b for b, g in zip(data, gone, strict=True) if not g)).hexdigest()
         seen.update(own)
-    runs = defaultdict(list)
-    for r in repeats.repeated_runs(docs).collect():
-        runs[r.doc].append((r.start, r.strings))
+    got = {r.doc_id: r for r in repeats.repeated_spans(docs).collect()}
+    assert {i: r.kept_sha256 for i, r in got.items()} == want
     for i, text, *_ in rows:
-        gone, data = repeats.removed(text, [a for a, _ in runs[i]], [n for _, n in runs[i]])
-        assert hashlib.sha256(data[~gone].tobytes()).hexdigest() == want[i]
+        kept = bytearray((text or "").encode())
+        for span in reversed(got[i].spans):
+            del kept[span.start:span.start + span.length]
+        assert hashlib.sha256(kept).hexdigest() == want[i] and got[i].n_bytes == len((text or "").encode())
 
 
 def test_quality_measures_equal_plain_version(docs, rows):

@@ -192,7 +192,7 @@ def _ask(buckets: int):
         for row, _, _, columns in _examined(batches, buckets):
             bucket, order = dealt(columns[0], columns[1], buckets)
             found, begins = np.unique(bucket[order], return_index=True)
-            parts = zip(found.tolist(), begins, [*begins[1:], len(order)], strict=True)
+            parts = zip(found.tolist(), begins, np.append(begins, len(order))[1:], strict=True)
             yield pa.RecordBatch.from_pylist([
                 {"bucket": b, "piece": row["piece"], "columns": [c[order[start:end]].tobytes() for c in columns]}
                 for b, start, end in parts], ASKED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
@@ -50,15 +51,22 @@ def run_stream(stream: DataFrame, store: Store, name: str, each: Callable, mode:
     return query
 
 
+@contextlib.contextmanager
+def _computed(rows: DataFrame):
+    """``rows``, computed once for all uses inside the block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _computed_once(each: Callable) -> Callable:
     """``each`` over a stored micro-batch: using it several times then doesn't
     repeat the streaming aggregation behind it."""
     def run(batch: DataFrame, batch_id: int):
-        batch.persist()
-        try:
+        with _computed(batch):
             each(batch, batch_id)
-        finally:
-            batch.unpersist()
     return run
 
 
@@ -189,9 +197,15 @@ def stream_type_stats(spark: SparkSession, tables_dir: str, landing: str,
 
 # -- rolling mean ---------------------------------------------------------------
 
-TAILS = T.StructType([
+RANGE_IDS = 1_000_000  # reading ids in one range of the stored readings
+READINGS = T.StructType([
     T.StructField("sensor_id", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType()),
+])
+TAILS = T.StructType([f for f in READINGS if f.name != "ts"])
+RANGE_COUNTS = T.StructType([
+    T.StructField("sensor_id", T.StringType()), T.StructField("id_range", T.LongType()),
+    T.StructField("n", T.LongType()),
 ])
 
 
@@ -202,58 +216,83 @@ def _last_rows(rows: DataFrame, k: int) -> DataFrame:
             .where(F.col("_r") <= k).select("sensor_id", "id", "value"))
 
 
+def ranges_near(counts: DataFrame, touched: DataFrame, n: int) -> DataFrame:
+    """The id ranges whose stored rows matter to new readings in the ranges
+    ``touched`` (``sensor_id, id_range``), given the stored rows per range.
+
+    These are the touched ranges and their neighbours, as long as fewer than
+    ``n - 1`` rows of the sensor lie between. ``changes`` is true for touched
+    ranges and later neighbours, whose means may change, and false for earlier
+    neighbours, which are context only.
+    """
+    hits = touched.select("sensor_id", "id_range", F.lit(0).cast("long").alias("n"), F.lit(True).alias("hit"))
+    ranges = (counts.withColumn("hit", F.lit(False)).unionByName(hits)
+              .groupBy("sensor_id", "id_range").agg(F.sum("n").alias("n"), F.max("hit").alias("hit")))
+    up_to = Window.partitionBy("sensor_id").orderBy("id_range")
+    onward = up_to.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    placed = ranges.withColumn("end", F.sum("n").over(up_to)).withColumn("start", F.col("end") - F.col("n"))
+    after = F.col("start") - F.max(F.when(F.col("hit"), F.col("end"))).over(up_to)
+    before = F.min(F.when(F.col("hit"), F.col("start"))).over(onward) - F.col("end")
+    near = placed.select("sensor_id", "id_range", "n", "hit", after.alias("after"), before.alias("before"))
+    changes = F.col("hit") | F.coalesce(F.col("after") < n - 1, F.lit(False))
+    return (near.select("sensor_id", "id_range", "n", "before", changes.alias("changes"))
+            .where(F.col("changes") | (F.col("before") < n - 1)).drop("before"))
+
+
 def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_trigger: int = 1,
-                       processing_time: str | None = None):
+                       processing_time: str | None = None, range_ids: int = RANGE_IDS):
     """Keep every sensor's ``n``-reading rolling mean current, in id order.
 
-    State per sensor is its tail: the ``n - 1`` readings with the highest ids.
-    When a micro-batch brings a sensor only readings newer than its tail, the
-    means come from the tail and the new readings alone. When it brings an
-    older reading, the rows from that reading onward are recomputed from the
-    stored readings of that sensor, with the ``n - 1`` rows before it as
-    context. Changed rows are written as a new version; the tails as well.
+    State per sensor is its tail, the ``n - 1`` readings with the highest ids
+    (one at least), and the number of its readings in each range of ``range_ids`` ids. When a
+    micro-batch brings a sensor only readings newer than its tail, the means
+    come from the tail and the new readings alone. When it brings an older
+    reading, the counts tell which ranges hold the readings around it; only
+    those are read and get new means, however long the history is. Changed rows
+    are written as a new version.
     """
+    id_range = F.coalesce(F.floor(F.col("id") / range_ids), F.lit(-1)).cast("long").alias("id_range")
+
     def each(batch: DataFrame, batch_id: int):
         key = f"batch-{batch_id:012d}"
         if store.committed("rolling", key):
             return
-        with store.transaction():
-            _rolling_batch(batch, batch_id, key)
-
-    def _rolling_batch(batch: DataFrame, batch_id: int, key: str):
-        new = ingest_ops.decode_readings(batch).select("id", "sensor_id", "ts", "value")
-        store.append_measurements(new, key)
-        fresh = store.measurement_batch(key)
+        readings = ingest_ops.decode_readings(batch).select("sensor_id", "id", "ts", "value", id_range)
+        with _computed(readings) as new, store.transaction():
+            _rolling_batch(new, batch_id, key)
+
+    def _stored_near(touched: DataFrame) -> DataFrame:
+        """Stored readings in and next to the ``touched`` ranges, with ``changes``."""
+        counts = store.read_versions("rolling_counts", RANGE_COUNTS).join(
+            touched.select("sensor_id").distinct(), "sensor_id", "left_semi")
+        near = ranges_near(counts, touched, n).where("n > 0").drop("n")
+        wanted = [r.id_range for r in near.select("id_range").distinct().collect()]
+        return store.read_ranges("rolling_readings", READINGS, "id_range", wanted).join(near, ["sensor_id", "id_range"])
+
+    def _rolling_batch(new: DataFrame, batch_id: int, key: str):
         tails = store.read_table("rolling_tails", TAILS)
-        newest = tails.groupBy("sensor_id").agg(F.max("id").alias("_top"))
-        dirty = (fresh.groupBy("sensor_id").agg(F.min("id").alias("_from"))
-                 .join(newest, "sensor_id", "left")
-                 .withColumn("_late", F.coalesce(F.col("_from") <= F.col("_top"), F.lit(False))))
-        in_order = dirty.where(~F.col("_late")).select("sensor_id", "_from")
-        late = dirty.where(F.col("_late")).select("sensor_id", "_from")
-
-        context = (fresh.join(in_order, "sensor_id")
-                   .unionByName(tails.join(in_order, "sensor_id"), allowMissingColumns=True))
-        if late.take(1):
-            stored = store.measurements().join(late, "sensor_id")
-            before = Window.partitionBy("sensor_id").orderBy(F.col("id").desc())
-            floor = (stored.where(F.col("id") < F.col("_from"))
-                     .withColumn("_r", F.row_number().over(before)).where(F.col("_r") <= n - 1)
-                     .groupBy("sensor_id").agg(F.min("id").alias("_floor")))
-            suffix = (stored.join(floor, "sensor_id", "left")
-                      .where(F.col("id") >= F.coalesce(F.col("_floor"), F.col("_from")))
-                      .drop("_floor"))
-            context = context.unionByName(suffix, allowMissingColumns=True)
-        context = context.select("id", "sensor_id", "ts", "value", "_from")
-        means = reports.rolling_mean(context, n)
-        changed = means.where(F.col("id") >= F.col("_from")).select(
-            "id", "sensor_id", "ts", "value", "rolling_mean", F.lit(batch_id).cast("long").alias("version"))
-        store.write_table("rolling", changed, key)
-        kept = tails.join(dirty.select("sensor_id"), "sensor_id", "left_anti")
-        store.write_table("rolling_tails", kept.unionByName(_last_rows(context, n - 1)), key)
+        tops = tails.groupBy("sensor_id").agg(F.max("id").alias("top"))
+        oldest = new.groupBy("sensor_id").agg(F.min("id").alias("oldest"))
+        late = oldest.join(tops, "sensor_id").where("oldest <= top").select("sensor_id")
+        in_order = oldest.join(late, "sensor_id", "left_anti").select("sensor_id")
+
+        context = (new.withColumn("changes", F.lit(True))
+                   .unionByName(tails.join(in_order, "sensor_id").withColumn("changes", F.lit(False)),
+                                allowMissingColumns=True))
+        touched = new.join(late, "sensor_id").select("sensor_id", "id_range").distinct()
+        if touched.take(1):
+            context = context.unionByName(_stored_near(touched))
+        with _computed(context.select("id", "sensor_id", "ts", "value", "changes")) as series:
+            changed = reports.rolling_mean(series, n).where("changes").select(
+                "id", "sensor_id", "ts", "value", "rolling_mean", F.lit(batch_id).cast("long").alias("version"))
+            store.write_table("rolling", changed, key)
+        newest = _last_rows(tails.unionByName(new.select(*TAILS.names)), max(1, n - 1))
+        store.write_table("rolling_tails", newest, key)
+        store.write_table("rolling_counts", new.groupBy("sensor_id", "id_range").agg(F.count("*").alias("n")), key)
+        store.append_ranges("rolling_readings", new, key, "id_range")
 
     return run_stream(stream_messages(store.spark, landing, max_files_per_trigger), store, "rolling",
-                each, processing_time=processing_time)
+                      each, processing_time=processing_time)
 
 
 def rolling_result(store: Store) -> DataFrame:

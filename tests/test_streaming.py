@@ -3,12 +3,15 @@ a replayed micro-batch."""
 
 import glob
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, spark_rows
+from sensorflow import schemas
 from sensorflow.operators import ingest as ops
 from sensorflow.operators import irrigation, reports
 from sensorflow.sources.store import Store, new_store_root
@@ -149,10 +152,6 @@ def _payload(sensor, kind, value):
 
 
 def test_rolling_stream_recomputes_after_a_late_reading(spark):
-    from datetime import datetime, timedelta, timezone
-
-    from sensorflow import schemas
-
     # Made-up feed: sensor "a" gets readings 1-3 and 5-7 first, then the late
     # reading 4 together with 8; "b" only ever gets new readings; 6 is
     # delivered twice.
@@ -176,3 +175,42 @@ def test_rolling_stream_recomputes_after_a_late_reading(spark):
     assert_same_rows(spark_rows(queries.rolling_result(store)), spark_rows(want))
     means = {r.id: r.rolling_mean for r in queries.rolling_result(store).where("sensor_id = 'a'").collect()}
     assert means[4] is None and means[5] is not None
+
+
+def _feed_rows(ids, sensors=3):
+    """Made-up humidity messages; the id alone decides sensor, time and value."""
+    base = datetime(2025, 11, 1, tzinfo=timezone.utc)
+    return [(i, base + timedelta(seconds=i), "wokwi/sensor/humidity",
+             _payload(f"s{i * i % sensors}", "humidity", float(i * 37 % 101))) for i in ids]
+
+
+@pytest.mark.parametrize(("n", "range_ids"), [(5, 4), (1, 25)])
+def test_rolling_stream_in_any_order_equals_batch(spark, n, range_ids):
+    # Made-up feed: ids arrive in disorder, some twice, and across batches.
+    order = random.Random(range_ids)
+    ids = [*range(1, 121), *order.sample(range(1, 121), 15)]
+    order.shuffle(ids)
+    parts = [ids[:60], ids[60:], [200, 201, 203, 60]]
+    store, landing = Store(spark, new_store_root(spark, "t-rolling-any")), tempfile.mkdtemp(prefix="landing-")
+    for part in parts:
+        spark.createDataFrame(_feed_rows(part), schemas.MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+        queries.run_rolling_stream(store, landing, n, range_ids=range_ids)
+    everything = spark.createDataFrame(_feed_rows(sum(parts, [])), schemas.MESSAGES)
+    want = reports.rolling_mean(ops.decode_readings(everything).select("id", "sensor_id", "ts", "value"), n)
+    assert_same_rows(spark_rows(queries.rolling_result(store)), spark_rows(want))
+
+
+def test_late_reading_changes_only_ranges_around_it(spark):
+    store, landing = Store(spark, new_store_root(spark, "t-rolling-near")), tempfile.mkdtemp(prefix="landing-")
+    for part in ([i for i in range(100) if i != 55], [55]):
+        spark.createDataFrame(_feed_rows(part, 1), schemas.MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+        queries.run_rolling_stream(store, landing, range_ids=10)
+    newest = store.read_table("rolling", queries.ROLLING)
+    assert sorted(r.id for r in newest.collect()) == list(range(50, 70))
+
+
+def test_ranges_near_reach_over_sparse_ranges(spark):
+    counts = spark.createDataFrame([("a", r, 1) for r in range(0, 100, 10)] + [("b", 50, 9)], queries.RANGE_COUNTS)
+    touched = spark.createDataFrame([("a", 45)], "sensor_id string, id_range long")
+    near = {(r.sensor_id, r.id_range): r.changes for r in queries.ranges_near(counts, touched, 3).collect()}
+    assert near == {("a", 30): False, ("a", 40): False, ("a", 45): True, ("a", 50): True, ("a", 60): True}

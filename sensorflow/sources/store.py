@@ -14,7 +14,6 @@ Layout under the root::
     measurements/batch=<attempt>/date=<d>/
     rejects/batch=<attempt>/
     commands/cycle=<key>/attempt=<attempt>/
-    <table>/<column>=<value>/attempt=<attempt>/   tables read by ranges
     checkpoints/<query>/               streaming progress
 """
 
@@ -325,29 +324,6 @@ class Store:
         paths = list(self._latest(table).values())
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def append_ranges(self, table: str, rows: DataFrame, key: str, column: str) -> bool:
-        """Append ``rows`` to ``table``, laid out by the integer ``column``; False
-        if ``key`` was already committed."""
-        if self.committed(table, key):
-            return False
-        attempt = _attempt()
-        (rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", column)
-         .write.mode("append").partitionBy(column, "attempt").parquet(f"{self.root}/{table}"))
-        self._commit(table, key, attempt)
-        return True
-
-    def read_ranges(self, table: str, schema: T.StructType, column: str, values: list[int]) -> DataFrame:
-        """Rows of ``table`` with one of ``values`` in ``column``, each of which some
-        row has. Folders of other values are not even listed."""
-        whole = T.StructType([*schema.fields, T.StructField(column, T.LongType()),
-                              T.StructField("attempt", T.StringType())])
-        if not values:
-            return self.spark.createDataFrame([], whole).drop("attempt")
-        folder = f"{self.root}/{table}"
-        rows = self.spark.read.schema(whole).option("basePath", folder).parquet(
-            *[f"{folder}/{column}={value}" for value in values])
-        return rows.where(F.col("attempt").isin(list(self._latest(table).values()))).drop("attempt")
-
     def location(self, table: str, key: str) -> str:
         """The Parquet folder that holds the version of ``table`` under ``key``."""
         return self._latest(table)[key]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .reports import with_previous
+from .reports import ROWS_PER_BLOCK, with_previous
 
 
-def position_history(sensors: DataFrame, readings: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
+def position_history(sensors: DataFrame, readings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Successive positions of every sensor: ``sensor_id, version, latitude,
     longitude, from_id, until_id``.
 

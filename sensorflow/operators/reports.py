@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from .selection import filter_sensors, selected_sensors
 
+#: Rows of one sensor that a task takes at most, where a step goes through a sensor's rows in order.
+ROWS_PER_BLOCK = 250_000
 SENSOR_COLUMNS = ("sensor_id", "type", "latitude", "longitude")
 MEASUREMENT_COLUMNS = ("id", "sensor_id", "ts", "value")
 
@@ -187,7 +189,7 @@ def latest_readings(measurements: DataFrame) -> DataFrame:
     return latest.select("sensor_id", "r.id", "r.ts", "r.value")
 
 
-def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = 2_000_000) -> DataFrame:
+def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each row with the mean of its sensor's last ``n`` values in id order.
 
     The mean covers the row and the ``n - 1`` rows of the same sensor just
@@ -217,22 +219,32 @@ def sensor_blocks(rows: DataFrame, rows_per_block: int, key: str = "id") -> Data
     have several.
 
     Only sensors with more than ``rows_per_block`` rows are cut, at quantiles of
-    their own keys, so an outlying key moves no border. Costs one aggregate
-    action, which finds the rows of the largest sensor.
+    their own keys, so an outlying key moves no border. The borders are found
+    once, by aggregation, so every use of the result has the same blocks. They
+    are about one number per ``rows_per_block`` rows and reach the rows by
+    broadcast, which leaves a sensor's rows in the tasks they are in.
     """
+    spark, rows_per_block = rows.sparkSession, max(1, rows_per_block)
     large = (rows.where("sensor_id is not null").groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > rows_per_block))
-    most = large.agg(F.max("_rows")).first()[0] or 0
-    blocks = max(2, math.ceil(most / max(1, rows_per_block)))
+             .where(F.col("_rows") > rows_per_block).collect())
+    if not large:
+        return rows.select("*", F.lit(0).alias("_block"), F.lit(False).alias("_cut"))
+    blocks = max(2, math.ceil(max(r["_rows"] for r in large) / rows_per_block))
+    wanted = spark.createDataFrame([(r["sensor_id"], max(2, math.ceil(r["_rows"] / rows_per_block))) for r in large],
+                                   "sensor_id string, _wanted int")
     quantiles = F.percentile_approx(F.expr(key), [i / blocks for i in range(1, blocks)], 100 * blocks)
-    borders = rows.join(large, "sensor_id", "left_semi").groupBy("sensor_id").agg(quantiles.alias("_borders"))
+    # A sensor with fewer rows than the largest keeps as many borders as it needs.
+    needed = F.expr(f"filter(_borders, (b, i) -> (i + 1) * _wanted div {blocks} > i * _wanted div {blocks})")
+    found = (rows.join(F.broadcast(wanted), "sensor_id").groupBy("sensor_id", "_wanted")
+             .agg(quantiles.alias("_borders")).select("sensor_id", needed.alias("_borders")))
+    borders = spark.createDataFrame(found.collect(), "sensor_id string, _borders array<bigint>")
     passed = F.size(F.filter("_borders", lambda border: border < F.expr(key)))
     cut = F.col("_borders").isNotNull()
-    return rows.join(borders, "sensor_id", "left").select(
-        *[rows[c] for c in rows.columns], F.when(cut, passed).otherwise(0).alias("_block"), cut.alias("_cut"))
+    return rows.join(F.broadcast(borders), "sensor_id", "left").select(
+        *rows.columns, F.when(cut, passed).otherwise(0).alias("_block"), cut.alias("_cut"))
 
 
-def with_previous(rows: DataFrame, order: str, rows_per_block: int = 2_000_000, key: str | None = None) -> DataFrame:
+def with_previous(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK, key: str | None = None) -> DataFrame:
     """``rows`` with ``previous``, the sensor's row just before by ``order`` as a
     struct (null for its first row), and the ``_block`` of :func:`sensor_blocks`.
 
@@ -250,7 +262,7 @@ def with_previous(rows: DataFrame, order: str, rows_per_block: int = 2_000_000,
         *rows.columns, "_block", F.coalesce(F.lag(row).over(in_block), F.col("_carry")).alias("previous"))
 
 
-def clock_steps_back(measurements: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
+def clock_steps_back(measurements: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Stored readings whose time is earlier than that of the reading stored
     just before them for the same sensor (by id), with how far back in seconds.
 

@@ -94,12 +94,31 @@ def orphan_measurements(measurements: DataFrame, sensors: DataFrame) -> DataFram
     return unnamed.select(*MEASUREMENT_COLUMNS).unionByName(unknown.select(*MEASUREMENT_COLUMNS))
 
 
+def join_sensors(readings: DataFrame, sensors: DataFrame, how: str = "inner",
+                 rows_per_part: int = ROWS_PER_BLOCK) -> DataFrame:
+    """``readings`` joined by ``sensor_id`` with a table of few rows a sensor.
+
+    The readings of a sensor with more than ``rows_per_part`` of them are dealt
+    over several parts by ``id``, and its rows of ``sensors`` are repeated for each
+    part, so that no task gets all readings of a busy sensor.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int")
+    busy = F.broadcast(readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(parts.alias("_parts"))
+                       .where(F.col("_parts") > 1))
+    count = F.coalesce("_parts", F.lit(1))
+    dealt = readings.join(busy, "sensor_id", "left").select(
+        *readings.columns, F.pmod(F.xxhash64("id"), count).cast("int").alias("_part"))
+    copies = sensors.join(busy, "sensor_id", "left").select(
+        *sensors.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_part"))
+    return dealt.join(copies, ["sensor_id", "_part"], how).drop("_part")
+
+
 def sensor_series(measurements: DataFrame, sensors: DataFrame,
                   types: Sequence[str] | None = None,
                   ids: Sequence[str] | None = None) -> DataFrame:
     """Each selected sensor's readings with its current type and position."""
     chosen = selected_sensors(sensors, types, ids).select(*SENSOR_COLUMNS)
-    return measurements.join(chosen, "sensor_id").select(
+    return join_sensors(measurements, chosen).select(
         *MEASUREMENT_COLUMNS, "type", "latitude", "longitude")
 
 
@@ -207,7 +226,7 @@ def rolling_mean(series: DataFrame, n: int = 5, rows_per_block: int = ROWS_PER_B
     blocked = sensor_blocks(series, rows_per_block).withColumn("_halo", F.lit(False))
     if n > 1:
         blocked = blocked.unionByName(_halo_rows(blocked.where("_cut"), n - 1), allowMissingColumns=True)
-    windowed = blocked.select(
+    windowed = blocked.repartition("sensor_id", "_block").select(
         "*", F.count(F.lit(1)).over(frame).alias("_k"), F.avg("value").over(frame).alias("_m"))
     return windowed.where(~F.col("_halo")).select(
         *columns, F.when(F.col("_k") == n, F.col("_m")).alias("rolling_mean"))

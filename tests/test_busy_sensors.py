@@ -4,12 +4,13 @@ and results stay whole where no table is small enough to be broadcast.
 All readings are made up here: one busy sensor among calm ones.
 """
 
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import positions
+from sensorflow.operators import positions, reports
 
 BUSY_ROWS = 20_000
 #: No table is small enough for a broadcast that the code doesn't ask for.
@@ -56,3 +57,26 @@ def test_positions_of_a_busy_sensor(spark, registry, readings, rows_per_block):
         got = positions.position_history(registry, moving, rows_per_block).where("sensor_id = 'busy'").agg(
             F.count(F.lit(1)), F.max("version"), F.count_if(F.col("until_id").isNull())).first()
     assert tuple(got) == (BUSY_ROWS + 1, BUSY_ROWS + 1, 1)
+
+
+#: Each takes the readings, the registry and the rows of a block.
+CASES = {
+    "rolling_mean": lambda m, s, n: reports.rolling_mean(reports.sensor_series(m, s), 5, n),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_no_join_gathers_the_readings_of_a_sensor(spark, registry, readings, name, capsys):
+    """A shuffled join by sensor_id alone sends all readings of a sensor to one task."""
+    with settings(spark, SETTINGS):
+        CASES[name](readings, registry, 5000).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan
+    assert not re.findall(r"SortMergeJoin \[sensor_id#\d+\]", plan)
+
+
+def test_rolling_mean_of_a_busy_sensor_is_shared_by_tasks(spark, registry, readings):
+    with settings(spark, SETTINGS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        means = reports.rolling_mean(reports.sensor_series(readings, registry), 5, 2000).where("sensor_id = 'busy'")
+        tasks = [r["count"] for r in means.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == BUSY_ROWS and max(tasks) < BUSY_ROWS

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import utc_date
-from .reports import with_previous
-from .watering import ROWS_PER_BLOCK, one_per_moment
+from .reports import ROWS_PER_BLOCK, join_sensors, with_previous
+from .watering import one_per_moment
 
 #: Size of a day's sketch; ranks are then right within about half a percentage point.
 SKETCH_SIZE = 800
@@ -68,7 +68,7 @@ def chart_series(series: DataFrame, slots: int = CHART_SLOTS) -> DataFrame:
         F.expr(f"({slots} * (unix_micros(ts) - unix_micros(first))) div (unix_micros(last) - unix_micros(first))"))
     place, row = [F.col("ts"), F.col("id")], F.struct("id", "ts", "value", "rolling_mean")
     has_value = lambda key: F.when(F.col("value").isNotNull(), key)
-    kept = timed.join(spans, "sensor_id").withColumn("slot", slot.cast("int")).groupBy("sensor_id", "slot").agg(
+    kept = join_sensors(timed, spans).withColumn("slot", slot.cast("int")).groupBy("sensor_id", "slot").agg(
         F.min_by(row, F.struct(*place)).alias("a"), F.max_by(row, F.struct(*place)).alias("b"),
         F.min_by(row, has_value(F.struct("value", *place))).alias("c"),
         F.min_by(row, has_value(F.struct(-F.col("value"), *place))).alias("d"))

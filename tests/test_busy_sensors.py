@@ -10,7 +10,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import positions, reports
+from sensorflow.operators import positions, reports, summaries
 
 BUSY_ROWS = 20_000
 #: No table is small enough for a broadcast that the code doesn't ask for.
@@ -62,6 +62,7 @@ def test_positions_of_a_busy_sensor(spark, registry, readings, rows_per_block):
 #: Each takes the readings, the registry and the rows of a block.
 CASES = {
     "rolling_mean": lambda m, s, n: reports.rolling_mean(reports.sensor_series(m, s), 5, n),
+    "chart_series": lambda m, s, n: summaries.chart_series(m.withColumn("rolling_mean", F.col("value"))),
 }
 
 

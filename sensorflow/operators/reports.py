@@ -79,7 +79,7 @@ def filter_measurements(measurements: DataFrame, sensors: DataFrame,
                         ids: Sequence[str] | None = None) -> DataFrame:
     """Stored readings of the selected registered sensors (the raw view)."""
     chosen = selected_sensors(sensors, types, ids).select("sensor_id")
-    return measurements.join(chosen, "sensor_id", "left_semi").select(*MEASUREMENT_COLUMNS)
+    return join_sensors(measurements, chosen, "left_semi").select(*MEASUREMENT_COLUMNS)
 
 
 def orphan_measurements(measurements: DataFrame, sensors: DataFrame) -> DataFrame:

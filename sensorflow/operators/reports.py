@@ -277,8 +277,9 @@ def with_previous(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BL
     carry = (blocked.where("_cut").groupBy("sensor_id", "_block").agg(F.max_by(row, order).alias("_last"))
              .select("sensor_id", "_block", F.lag("_last").over(per_sensor).alias("_carry")))
     in_block = Window.partitionBy("sensor_id", "_block").orderBy(order)
-    return blocked.join(carry, ["sensor_id", "_block"], "left").select(
-        *rows.columns, "_block", F.coalesce(F.lag(row).over(in_block), F.col("_carry")).alias("previous"))
+    return (blocked.repartition("sensor_id", "_block").withColumn("_before", F.lag(row).over(in_block))
+            .join(F.broadcast(carry), ["sensor_id", "_block"], "left")
+            .select(*rows.columns, "_block", F.coalesce("_before", "_carry").alias("previous")))
 
 
 def clock_steps_back(measurements: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -64,6 +64,7 @@ CASES = {
     "rolling_mean": lambda m, s, n: reports.rolling_mean(reports.sensor_series(m, s), 5, n),
     "chart_series": lambda m, s, n: summaries.chart_series(m.withColumn("rolling_mean", F.col("value"))),
     "filter_measurements": lambda m, s, n: reports.filter_measurements(m, s),
+    "clock_steps_back": lambda m, s, n: reports.clock_steps_back(m, n),
 }
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from ..functions.topics import valve_topic
 from .irrigation import DEFAULT_THRESHOLD, OFF, ON, decide, sprinklers
-from .reports import sensor_blocks, with_previous
+from .reports import ROWS_PER_BLOCK, join_sensors, sensor_blocks, with_previous
 
 HIGHEST_SETTING = 100
-ROWS_PER_BLOCK = 2_000_000
 
 
 def one_per_moment(measurements: DataFrame) -> DataFrame:
@@ -134,18 +133,18 @@ def request_context(requests: DataFrame, readings: DataFrame, threshold: float =
     """
     asked = requests.select("sensor_id", F.col("requested_at").alias("ts"), F.struct(
         "request_id", "sensor_id", "requested_at", "command").alias("request"))
-    known = (readings.where("ts is not null").join(requests.select("sensor_id"), "sensor_id", "left_semi")
+    known = (join_sensors(readings.where("ts is not null"), requests.select("sensor_id").distinct(), "left_semi")
              .select("sensor_id", "ts", F.struct("ts", "id", "value").alias("reading")))
     rows = sensor_blocks(known.unionByName(asked, allowMissingColumns=True), rows_per_block, "unix_micros(ts)")
     earlier = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("sensor_id", "_block").agg(F.max("reading").alias("newest")).select(
+    carried = rows.where("_cut").groupBy("sensor_id", "_block").agg(F.max("reading").alias("newest")).select(
         "sensor_id", "_block", F.max("newest").over(earlier).alias("carried"))
     # Readings at the very moment of the request count.
     so_far = (Window.partitionBy("sensor_id", "_block").orderBy("ts")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    in_force = F.greatest(F.max("reading").over(so_far), F.col("carried"))
-    return (rows.join(carried, ["sensor_id", "_block"]).withColumn("in_force", in_force)
-            .where("request is not null").select(
+    return (rows.repartition("sensor_id", "_block").withColumn("newest", F.max("reading").over(so_far))
+            .where("request is not null").join(F.broadcast(carried), ["sensor_id", "_block"], "left")
+            .withColumn("in_force", F.greatest("newest", "carried")).select(
                 "request.*", F.col("in_force.id").alias("reading_id"), F.col("in_force.ts").alias("reading_ts"),
                 "in_force.value", F.when(F.col("in_force").isNotNull(), decide(F.col("in_force.value"), threshold))
                 .alias("auto_command")))

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import positions, reports, summaries
+from sensorflow.operators import positions, reports, summaries, watering
 
 BUSY_ROWS = 20_000
 #: No table is small enough for a broadcast that the code doesn't ask for.
@@ -59,12 +59,18 @@ def test_positions_of_a_busy_sensor(spark, registry, readings, rows_per_block):
     assert tuple(got) == (BUSY_ROWS + 1, BUSY_ROWS + 1, 1)
 
 
+def requests(sensors):
+    return sensors.select(F.lit(1).cast("long").alias("request_id"), "sensor_id",
+                          F.timestamp_seconds(F.lit(1_760_000_000)).alias("requested_at"), F.lit("ON").alias("command"))
+
+
 #: Each takes the readings, the registry and the rows of a block.
 CASES = {
     "rolling_mean": lambda m, s, n: reports.rolling_mean(reports.sensor_series(m, s), 5, n),
     "chart_series": lambda m, s, n: summaries.chart_series(m.withColumn("rolling_mean", F.col("value"))),
     "filter_measurements": lambda m, s, n: reports.filter_measurements(m, s),
     "clock_steps_back": lambda m, s, n: reports.clock_steps_back(m, n),
+    "request_context": lambda m, s, n: watering.request_context(requests(s), m, rows_per_block=n),
 }
 
 

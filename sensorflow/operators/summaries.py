@@ -42,7 +42,7 @@ def time_weighted_hours(sensors: DataFrame, measurements: DataFrame, rows_per_bl
     A reading that holds over the end of an hour counts in each hour for its time
     there. Times are summed up per sensor and hour before the registry is joined.
     """
-    known = measurements.join(sensors.select("sensor_id"), "sensor_id", "left_semi")
+    known = join_sensors(measurements, sensors.select("sensor_id"), "left_semi")
     held = (with_previous(one_per_moment(known), "ts", rows_per_block, "unix_micros(ts)").where("previous is not null")
             .select("sensor_id", F.unix_micros("previous.ts").alias("since"), F.unix_micros("ts").alias("until"),
                     "previous.value"))

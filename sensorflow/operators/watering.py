@@ -25,7 +25,7 @@ def one_per_moment(measurements: DataFrame) -> DataFrame:
 
 def counted_readings(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
     """The readings that decide over a valve: ``sensor_id, ts, value``."""
-    return one_per_moment(measurements.join(sprinklers(sensors).select("sensor_id"), "sensor_id", "left_semi"))
+    return one_per_moment(join_sensors(measurements, sprinklers(sensors).select("sensor_id"), "left_semi"))
 
 
 def watering_periods(sensors: DataFrame, measurements: DataFrame, threshold: float = DEFAULT_THRESHOLD,

@@ -71,6 +71,7 @@ CASES = {
     "filter_measurements": lambda m, s, n: reports.filter_measurements(m, s),
     "clock_steps_back": lambda m, s, n: reports.clock_steps_back(m, n),
     "request_context": lambda m, s, n: watering.request_context(requests(s), m, rows_per_block=n),
+    "threshold_backtest": lambda m, s, n: watering.threshold_backtest(s, m, n),
 }
 
 

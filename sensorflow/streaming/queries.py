@@ -232,15 +232,15 @@ def run_rolling_stream(store: Store, landing: str, n: int = 5, max_files_per_tri
         in_order = dirty.where(~F.col("_late")).select("sensor_id", "_from")
         late = dirty.where(F.col("_late")).select("sensor_id", "_from")
 
-        context = (fresh.join(in_order, "sensor_id")
+        context = (reports.join_sensors(fresh, in_order)
                    .unionByName(tails.join(in_order, "sensor_id"), allowMissingColumns=True))
         if late.take(1):
-            stored = store.measurements().join(late, "sensor_id")
+            stored = reports.join_sensors(store.measurements(), late)
             before = Window.partitionBy("sensor_id").orderBy(F.col("id").desc())
             floor = (stored.where(F.col("id") < F.col("_from"))
                      .withColumn("_r", F.row_number().over(before)).where(F.col("_r") <= n - 1)
                      .groupBy("sensor_id").agg(F.min("id").alias("_floor")))
-            suffix = (stored.join(floor, "sensor_id", "left")
+            suffix = (reports.join_sensors(stored, floor, "left")
                       .where(F.col("id") >= F.coalesce(F.col("_floor"), F.col("_from")))
                       .drop("_floor"))
             context = context.unionByName(suffix, allowMissingColumns=True)

@@ -265,7 +265,7 @@ def sensor_blocks(rows: DataFrame, rows_per_block: int, key: str = "id") -> Data
 
 def with_previous(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK, key: str | None = None) -> DataFrame:
     """``rows`` with ``previous``, the sensor's row just before by ``order`` as a
-    struct (null for its first row), and the ``_block`` of :func:`sensor_blocks`.
+    struct (null for its first row), and ``_block`` and ``_cut`` of :func:`sensor_blocks`.
 
     ``key`` is ``order`` as an integer SQL expression where it is none itself. A
     block's first row takes its predecessor from the last row of the sensor's
@@ -279,7 +279,7 @@ def with_previous(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BL
     in_block = Window.partitionBy("sensor_id", "_block").orderBy(order)
     return (blocked.repartition("sensor_id", "_block").withColumn("_before", F.lag(row).over(in_block))
             .join(F.broadcast(carry), ["sensor_id", "_block"], "left")
-            .select(*rows.columns, "_block", F.coalesce("_before", "_carry").alias("previous")))
+            .select(*rows.columns, "_block", "_cut", F.coalesce("_before", "_carry").alias("previous")))
 
 
 def clock_steps_back(measurements: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -41,15 +41,15 @@ def watering_periods(sensors: DataFrame, measurements: DataFrame, threshold: flo
         return F.coalesce(F.col(value) < F.lit(float(threshold)), F.lit(False))
 
     rows = with_previous(counted_readings(sensors, measurements), "ts", rows_per_block, "unix_micros(ts)").select(
-        "sensor_id", "_block", "ts", "value", dry("value").alias("on"), dry("previous.value").alias("was_on"))
+        "sensor_id", "_block", "_cut", "ts", "value", dry("value").alias("on"), dry("previous.value").alias("was_on"))
     rows = rows.where("on or was_on").withColumn("start", F.when(F.col("on") & ~F.col("was_on"), F.col("ts")))
     earlier = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy("sensor_id", "_block").agg(F.max("start").alias("start"))
+    carried = (rows.where("_cut").groupBy("sensor_id", "_block").agg(F.max("start").alias("start"))
                .select("sensor_id", "_block", F.max("start").over(earlier).alias("carried")))
     so_far = (Window.partitionBy("sensor_id", "_block").orderBy("ts")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.join(carried, ["sensor_id", "_block"])
-            .withColumn("started_at", F.coalesce(F.max("start").over(so_far), F.col("carried")))
+    return (rows.withColumn("begun", F.max("start").over(so_far)).join(F.broadcast(carried), ["sensor_id", "_block"], "left")
+            .withColumn("started_at", F.coalesce("begun", "carried"))
             .groupBy("sensor_id", "started_at").agg(
                 F.max(F.when(~F.col("on"), F.col("ts"))).alias("ended_at"),
                 F.count_if("on").alias("n"),

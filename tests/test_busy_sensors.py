@@ -72,6 +72,7 @@ CASES = {
     "clock_steps_back": lambda m, s, n: reports.clock_steps_back(m, n),
     "request_context": lambda m, s, n: watering.request_context(requests(s), m, rows_per_block=n),
     "threshold_backtest": lambda m, s, n: watering.threshold_backtest(s, m, n),
+    "watering_periods": lambda m, s, n: watering.watering_periods(s, m, rows_per_block=n),
 }
 
 

@@ -105,15 +105,17 @@ def hysteresis_commands(sensors: DataFrame, measurements: DataFrame, on_below: f
         raise ValueError("off_from must not lie below on_below")
     wanted = F.when(F.col("value") < on_below, True).when(F.col("value") >= off_from, False)
     rows = sensor_blocks(counted_readings(sensors, measurements), rows_per_block, "unix_micros(ts)").select(
-        "sensor_id", "_block", "ts", wanted.alias("wanted"))
+        "sensor_id", "_block", "_cut", "ts", wanted.alias("wanted"))
     last_wanted = F.max_by("wanted", F.when(F.col("wanted").isNotNull(), F.col("ts")))
     earlier = Window.partitionBy("sensor_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("sensor_id", "_block").agg(last_wanted.alias("wanted")).select(
+    carried = rows.where("_cut").groupBy("sensor_id", "_block").agg(last_wanted.alias("wanted")).select(
         "sensor_id", "_block", F.last("wanted", ignorenulls=True).over(earlier).alias("carried"))
     before = (Window.partitionBy("sensor_id", "_block").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1))
-    state = F.coalesce(F.last("wanted", ignorenulls=True).over(before), F.col("carried"), F.lit(False))
+    last = F.last("wanted", ignorenulls=True).over(before)
+    state = F.coalesce("last", "carried", F.lit(False))
     switched = F.coalesce(F.col("wanted") != F.col("state"), F.lit(False))
-    return (rows.join(carried, ["sensor_id", "_block"]).withColumn("state", state).withColumn("switched", switched)
+    return (rows.repartition("sensor_id", "_block").withColumn("last", last)
+            .join(F.broadcast(carried), ["sensor_id", "_block"], "left").withColumn("state", state).withColumn("switched", switched)
             .groupBy("sensor_id").agg(
                 F.when(last_wanted, ON).otherwise(OFF).alias("command"),
                 F.max(F.when(F.col("switched"), F.col("ts"))).alias("switched_at"),

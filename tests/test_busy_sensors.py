@@ -73,6 +73,7 @@ CASES = {
     "request_context": lambda m, s, n: watering.request_context(requests(s), m, rows_per_block=n),
     "threshold_backtest": lambda m, s, n: watering.threshold_backtest(s, m, n),
     "watering_periods": lambda m, s, n: watering.watering_periods(s, m, rows_per_block=n),
+    "hysteresis_commands": lambda m, s, n: watering.hysteresis_commands(s, m, rows_per_block=n),
 }
 
 
